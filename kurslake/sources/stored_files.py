@@ -91,7 +91,11 @@ def classify_price_lines(files: DataFrame, stocks_dir: str = STOCKS_DIR) -> Data
     low, open and close empty or decimal; volume empty or a whole number.
     """
     symbol = price_path_symbol(F.col("path"), stocks_dir)
-    lines = file_lines(files.where(symbol.isNotNull()), symbol)
+    return classify_price_text(file_lines(files.where(symbol.isNotNull()), symbol))
+
+
+def classify_price_text(lines: DataFrame) -> DataFrame:
+    """Type and flag price lines given as ``path, symbol, line_no, text``."""
     parts = F.split("text", ";", -1)
     f = [P.field(parts, i) for i in range(7)]
     good = (
@@ -158,7 +162,11 @@ def classify_dividend_lines(files: DataFrame, stocks_dir: str = STOCKS_DIR) -> D
     a non-empty decimal amount.
     """
     symbol = dividend_path_symbol(F.col("path"), stocks_dir)
-    lines = file_lines(files.where(symbol.isNotNull()), symbol)
+    return classify_dividend_text(file_lines(files.where(symbol.isNotNull()), symbol))
+
+
+def classify_dividend_text(lines: DataFrame) -> DataFrame:
+    """Type and flag dividend lines given as ``path, symbol, line_no, text``."""
     parts = F.split("text", ";", -1)
     f = [P.field(parts, i) for i in range(3)]
     good = (F.size(parts) == 3) & P.is_integer(f[0]) & P.is_integer(f[1]) & P.is_decimal(f[2])
