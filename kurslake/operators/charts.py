@@ -53,8 +53,13 @@ def chart_outcomes(responses: DataFrame) -> DataFrame:
 
 
 def usable_replies(responses: DataFrame) -> DataFrame:
-    """Decoded usable replies, one row per distinct ``response_id``."""
-    return decoded(responses).where("usable").dropDuplicates(["response_id"])
+    """Decoded usable replies, one row per distinct ``response_id``.
+
+    Copies collapse first and the usability filter comes after, so the
+    filter cannot be pushed beneath the decoding projection (where it would
+    inline ``from_json`` once per condition).
+    """
+    return decoded(responses).dropDuplicates(["response_id"]).where("usable")
 
 
 def chart_to_prices(responses: DataFrame) -> DataFrame:
@@ -73,14 +78,15 @@ def latest_usable(responses: DataFrame) -> DataFrame:
     Columns: symbol, response_id, requested_at, n_bars, ts, the five measure
     arrays and dividends.
     """
-    parsed = decoded(responses).where("usable")
+    parsed = decoded(responses)
     payload = F.struct(
         "response_id", "requested_at", "n_bars", "ts", *C.MEASURES, "dividends"
     )
-    chosen = parsed.groupBy("symbol").agg(
-        F.max_by(payload, F.struct("requested_at", "response_id")).alias("c")
-    )
-    return chosen.select("symbol", "c.*")
+    # Unusable replies get a null ordering, which max_by skips; filtering
+    # after the aggregation keeps the body decoded once per reply.
+    order = F.when(F.col("usable"), F.struct("requested_at", "response_id"))
+    chosen = parsed.groupBy("symbol").agg(F.max_by(payload, order).alias("c"))
+    return chosen.where(F.col("c").isNotNull()).select("symbol", "c.*")
 
 
 def latest_bars(responses: DataFrame) -> DataFrame:
