@@ -191,11 +191,19 @@ _SHAPES = {
 }
 
 
-def page_elements(pages: DataFrame, shape: str, key_cols: list[str], html_col: str = "html") -> DataFrame:
+def page_elements(
+    pages: DataFrame,
+    shape: str,
+    key_cols: list[str],
+    html_col: str = "html",
+    keep_pages: bool = False,
+) -> DataFrame:
     """Tokenise every page's HTML into rows of the given shape.
 
     Returns ``key_cols`` plus the shape's columns, one row per element. Pages
-    with a null body give no rows.
+    with a null body give no rows. With ``keep_pages`` every page also gets
+    one row whose element columns are null, so pages without any element
+    still appear.
     """
     extract, fields = _SHAPES[shape]
     key_fields = [pages.schema[c] for c in key_cols]
@@ -213,6 +221,8 @@ def page_elements(pages: DataFrame, shape: str, key_cols: list[str], html_col: s
                 if html is None or (isinstance(html, float) and pd.isna(html)):
                     continue
                 keys = tuple(getattr(rec, c) for c in key_cols)
+                if keep_pages:
+                    out.append(keys + (None,) * len(fields))
                 for element in extract(html):
                     out.append(keys + tuple(element))
             yield pd.DataFrame(out, columns=names).astype(

@@ -78,9 +78,9 @@ def resolve_symbols(
     wanted = companies.join(registry, "exchange").select(
         "exchange", "isin", F.concat("detail_url", "isin").alias("url")
     )
-    # Only the detail pages some company points at are tokenised.
-    pages = latest_fetch(detail_pages.join(wanted.select("url"), "url", "left_semi"))
-    tickers = page_tickers(pages, label).join(pages.select("page_id", "url"), "page_id")
+    # Detail pages are about one per listed company, so every latest fetch is
+    # tokenised once rather than re-deriving the wanted URLs for a filter.
+    tickers = page_tickers(latest_fetch(detail_pages), label)
     resolved = wanted.join(tickers, "url", "left")
     return resolved.select(
         "exchange",
@@ -135,7 +135,7 @@ def symbols_missing_prices(
 def extract_tickers(detail_pages: DataFrame, label: str = DEFAULT_LABEL) -> DataFrame:
     """Ticker of every successfully fetched detail page, one row per page_id."""
     pages = successful_distinct(detail_pages)
-    return page_tickers(pages, label).join(pages.select("page_id", "url"), "page_id").select(
+    return page_tickers(pages, label).select(
         "page_id", "url", isin_from_url(F.col("url")).alias("isin"), "ticker"
     )
 
@@ -169,7 +169,7 @@ def follow_first_link(
         F.concat(F.regexp_extract(F.col("url"), SCHEME_HOST, 1), F.col("href")),
     )
     linked = linked.withColumn("target_url", target)
-    fetched = latest_fetch(detail_pages.join(linked.select(F.col("target_url").alias("url")), "url", "left_semi"))
+    fetched = latest_fetch(detail_pages.select("page_id", "url", "fetched_at", "status", "html"))
     return linked.join(
         fetched.select(F.col("url").alias("target_url"), F.col("page_id").alias("target_page_id")),
         "target_url",

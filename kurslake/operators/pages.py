@@ -8,7 +8,7 @@ aggregations, so no page's rows need a window or a sort in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kurslake.functions.html import page_elements
@@ -39,38 +39,36 @@ def listing_rows(pages: DataFrame, panel_class: str = "panel-primary") -> DataFr
 
     Rows are the ``tr`` elements with more than one ``td`` inside the first
     element whose class list has ``panel_class``, in document order; the ISIN
-    is the trimmed text of the row's first ``td``. Repeats are kept.
+    is the trimmed text of the row's first ``td``. Repeats are kept. The page
+    keys travel through the tokenising step, so each page is parsed once.
     """
-    rows = page_elements(pages, "panel_rows", ["page_id"]).where(F.col("n_td") > 1)
+    rows = page_elements(pages, "panel_rows", ["page_id", "url", "exchange"]).where(F.col("n_td") > 1)
     # Number kept rows per page: a page holds tens of rows, so a window
     # partitioned by page is bounded by the page size.
-    from pyspark.sql import Window
-
     w = Window.partitionBy("page_id").orderBy("seq")
-    numbered = rows.select(
+    return rows.select(
         "page_id",
+        "url",
+        "exchange",
         (F.row_number().over(w) - 1).cast("int").alias("row_pos"),
         strip_unicode_space(F.col("first_td")).alias("isin"),
     )
-    return numbered.join(pages.select("page_id", "url", "exchange"), "page_id").select(
-        "page_id", "url", "exchange", "row_pos", "isin"
-    )
 
 
 def page_tickers(pages: DataFrame, label: str = DEFAULT_LABEL) -> DataFrame:
-    """Ticker of each detail page: page_id, ticker (null when there is none).
+    """Ticker of each detail page: page_id, url, ticker (null when there is none).
 
     The ticker is the text of the first ``td``, in document order, that is a
     later sibling of a ``th`` whose text contains ``label``; it is trimmed and
-    an empty text counts as no ticker.
+    an empty text counts as no ticker. Every page yields a row, found or not.
     """
-    cells = page_elements(pages, "label_cells", ["page_id"]).where(
-        F.col("th_text").contains(label) & F.col("td_seq").isNotNull()
+    cells = page_elements(pages, "label_cells", ["page_id", "url"], keep_pages=True)
+    match = F.col("th_text").contains(label) & F.col("td_seq").isNotNull()
+    first = cells.groupBy("page_id", "url").agg(
+        F.min_by(F.when(match, F.col("td_text")), F.when(match, F.col("td_seq"))).alias("raw")
     )
-    first = cells.groupBy("page_id").agg(F.min_by("td_text", "td_seq").alias("raw"))
     ticker = strip_unicode_space(F.col("raw"))
-    found = first.select("page_id", F.when(ticker != F.lit(""), ticker).alias("ticker"))
-    return pages.select("page_id").join(found, "page_id", "left")
+    return first.select("page_id", "url", F.when(ticker != F.lit(""), ticker).alias("ticker"))
 
 
 def isin_from_url(url) -> F.Column:
@@ -92,9 +90,7 @@ def first_matching_anchor(pages: DataFrame, companies: DataFrame) -> DataFrame:
     href's length -- and an equi-join on ``(page_id, isin)`` finds the
     matches without pairing every anchor with every company of the page.
     """
-    links = page_elements(pages, "anchors", ["page_id"]).join(
-        pages.select("page_id", "detail_path"), "page_id"
-    )
+    links = page_elements(pages, "anchors", ["page_id", "detail_path"])
     quoted = F.concat(F.lit("\\Q"), F.col("detail_path"), F.lit("\\E"))
     tails = F.slice(F.split(F.col("href"), quoted, -1), 2, 1_000_000)
     candidates = links.where(F.col("detail_path").isNotNull() & F.col("href").contains(F.col("detail_path"))).select(
