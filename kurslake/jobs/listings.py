@@ -101,3 +101,32 @@ def chart_requests(
         F.lit(str(period2)),
     )
     return symbols.select("symbol", url.alias("url"), F.lit(period2).cast("bigint").alias("period2"))
+
+
+def fetch_detail_pages(spark: SparkSession, tables_dir: str, transport=None, concurrency: int = 8) -> DataFrame:
+    """Fetch the detail page of every currently listed company (network job).
+
+    ``transport`` is ``url -> (status, body, error)``; the default is a plain
+    HTTP GET. Save the result before deriving anything from it.
+    """
+    from kurslake.sources.fetch import fetch_responses, http_get
+
+    listed = I.listed_companies(_t(spark, tables_dir, "listing_pages"), _t(spark, tables_dir, "exchanges"))
+    registry = I.small_registry(_t(spark, tables_dir, "exchanges")).select(
+        F.col("prefix").alias("exchange"), "detail_url"
+    )
+    urls = listed.join(registry, "exchange").select(F.concat("detail_url", "isin").alias("url"))
+    return fetch_responses(urls, transport or http_get, concurrency)
+
+
+def fetch_chart_replies(
+    spark: SparkSession,
+    tables_dir: str,
+    transport=None,
+    concurrency: int = 8,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Request the chart of every resolved symbol (network job)."""
+    from kurslake.sources.fetch import fetch_responses, http_get
+
+    return fetch_responses(chart_requests(spark, tables_dir, as_of), transport or http_get, concurrency)

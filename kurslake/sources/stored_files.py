@@ -53,6 +53,12 @@ def export_path_symbol(path: Column, exports_dir: str = EXPORTS_DIR) -> Column:
     return F.when(name != F.lit(""), name)
 
 
+def under(folder: str, suffix: str) -> Column:
+    """Pushable prefilter on ``path`` (prefix and suffix), so the Parquet scan
+    can skip row groups by their path statistics before any regex runs."""
+    return F.col("path").startswith(folder) & F.col("path").endswith(suffix)
+
+
 def header_only(content: Column) -> Column:
     """True when no non-empty line follows the first line of the file."""
     lines = F.split(content, "\n")
@@ -91,7 +97,8 @@ def classify_price_lines(files: DataFrame, stocks_dir: str = STOCKS_DIR) -> Data
     low, open and close empty or decimal; volume empty or a whole number.
     """
     symbol = price_path_symbol(F.col("path"), stocks_dir)
-    return classify_price_text(file_lines(files.where(symbol.isNotNull()), symbol))
+    wanted = files.where(under(stocks_dir, ".csv") & symbol.isNotNull())
+    return classify_price_text(file_lines(wanted, symbol))
 
 
 def classify_price_text(lines: DataFrame) -> DataFrame:
@@ -162,7 +169,8 @@ def classify_dividend_lines(files: DataFrame, stocks_dir: str = STOCKS_DIR) -> D
     a non-empty decimal amount.
     """
     symbol = dividend_path_symbol(F.col("path"), stocks_dir)
-    return classify_dividend_text(file_lines(files.where(symbol.isNotNull()), symbol))
+    wanted = files.where(under(stocks_dir, ".div.csv") & symbol.isNotNull())
+    return classify_dividend_text(file_lines(wanted, symbol))
 
 
 def classify_dividend_text(lines: DataFrame) -> DataFrame:
@@ -207,7 +215,7 @@ def classify_export_lines(files: DataFrame, exports_dir: str = EXPORTS_DIR) -> D
     numbers and a whole-number volume, none empty.
     """
     symbol = export_path_symbol(F.col("path"), exports_dir)
-    lines = file_lines(files.where(symbol.isNotNull()), symbol)
+    lines = file_lines(files.where(under(exports_dir, ".csv") & symbol.isNotNull()), symbol)
     parts = F.split("text", ",", -1)
     f = [P.field(parts, i) for i in range(7)]
     date = F.try_to_date(f[0], "yyyy-MM-dd")
