@@ -204,18 +204,22 @@ WHERE NOT EXISTS (
 """
 
 DISCOVER_SYMBOLS_SQL = r"""
+WITH named AS (
+    SELECT path, content,
+           regexp_extract(path, '^/data/(stocks|exports)/([^/]+)\.csv$', 1) AS folder,
+           regexp_extract(path, '^/data/(stocks|exports)/([^/]+)\.csv$', 2) AS name
+    FROM stock_files
+    WHERE regexp_matches(path, '^/data/(stocks|exports)/[^/]+\.csv$')
+)
 SELECT path,
-       CASE WHEN regexp_matches(path, '^/data/stocks/[^/]+\.div\.csv$')
-                THEN regexp_extract(path, '^/data/stocks/([^/]+)\.div\.csv$', 1)
-            ELSE regexp_extract(path, '^/data/(stocks|exports)/([^/]+)\.csv$', 2) END AS symbol,
-       CASE WHEN regexp_matches(path, '^/data/stocks/[^/]+\.div\.csv$') THEN 'dividend'
-            WHEN regexp_matches(path, '^/data/exports/') THEN 'export'
+       CASE WHEN ends_with(name, '.div') THEN name[1:len(name) - 4] ELSE name END AS symbol,
+       CASE WHEN ends_with(name, '.div') THEN 'dividend'
+            WHEN folder = 'exports' THEN 'export'
             ELSE 'price' END AS kind,
        len(list_filter(list_transform(string_split(content, chr(10))[2:],
                                       lambda x: regexp_replace(x, '\r$', '')),
                        lambda x: x <> '')) = 0 AS header_only
-FROM stock_files
-WHERE regexp_matches(path, '^/data/(stocks|exports)/[^/]+\.csv$')
+FROM named
 """
 
 UNION_PRICE_SOURCES_SQL = f"""

@@ -269,27 +269,29 @@ def discover_files(
 ) -> DataFrame:
     """List stored files with the symbol and kind each holds, without parsing bars.
 
-    Columns: path, symbol, kind ('price', 'dividend' or 'export'), header_only.
-    Names not ending in '.csv' (such as '.csv.tmp' leftovers) are not listed.
+    Columns: path, symbol, kind, header_only. A name ending in '.div.csv' is
+    a dividend file in either folder; other '.csv' files are exports under
+    ``exports_dir`` and price files under ``stocks_dir``. Names not ending in
+    '.csv' (such as '.csv.tmp' leftovers) are not listed.
     """
     path = F.col("path")
-    div = dividend_path_symbol(path, stocks_dir)
-    price = price_path_symbol(path, stocks_dir)
-    export = export_path_symbol(path, exports_dir)
+    in_stocks = F.regexp_extract(path, _name_pattern(stocks_dir, ".csv"), 1)
+    in_exports = F.regexp_extract(path, _name_pattern(exports_dir, ".csv"), 1)
+    name = F.when(in_stocks != F.lit(""), in_stocks).when(in_exports != F.lit(""), in_exports)
+    is_div = name.endswith(".div")
     kind = (
-        F.when(div.isNotNull(), "dividend")
-        .when(price.isNotNull(), "price")
-        .when(export.isNotNull(), "export")
-    )
-    return (
-        files.select(
-            "path",
-            F.coalesce(div, price, export).alias("symbol"),
-            kind.alias("kind"),
-            header_only(F.col("content")).alias("header_only"),
-        )
-        .where(F.col("kind").isNotNull())
+        F.when(name.isNull(), F.lit(None))
+        .when(is_div, F.lit("dividend"))
+        .when(in_exports != F.lit(""), F.lit("export"))
+        .otherwise(F.lit("price"))
     )
+    symbol = F.when(is_div, F.regexp_replace(name, r"\.div$", "")).otherwise(name)
+    return files.select(
+        "path",
+        symbol.alias("symbol"),
+        kind.alias("kind"),
+        header_only(F.col("content")).alias("header_only"),
+    ).where(F.col("kind").isNotNull())
 
 
 def write_rejects(rejects: DataFrame, quarantine_dir: str) -> None:
