@@ -62,7 +62,7 @@ def route_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Price-row cells cleaned as the original scraper did."""
+    """Price-row cells cleaned by the compact rule (positions not kept)."""
     return S.clean_cells(_rows(spark, tables_dir))
 
 

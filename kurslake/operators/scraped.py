@@ -39,7 +39,7 @@ def _without_last(cells: Column) -> Column:
 
 
 def clean_cells(rows: DataFrame) -> DataFrame:
-    """Clean price-row cells the way the original scraper did.
+    """Clean price-row cells by the compact rule, which loses positions and signs.
 
     Drop the last cell, drop empty strings, remove every ',' and turn every
     '-' into '0' (so '-0.45' becomes '00.45' and dropping empties shifts later
