@@ -43,6 +43,35 @@ SELECT symbol, row_pos,
 FROM scraped_rows WHERE len(cells) >= 4
 """
 
+_TRIM = r"regexp_replace({x}, '^[\t\n\x0B\f\r\x{{85}}\p{{Z}}]+|[\t\n\x0B\f\r\x{{85}}\p{{Z}}]+$', '', 'g')"
+_DEC = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
+_WHOLE = r"'^[+-]?[0-9]+(\.0*)?$'"
+
+
+def _cell(i: int) -> str:
+    return "replace(" + _TRIM.format(x=f"cells[{i}]") + ", ',', '')"
+
+
+SCRAPED_PRICE_ROWS_SQL = rf"""
+WITH typed AS (
+    SELECT symbol, row_pos,
+           CAST(try_strptime({_TRIM.format(x='cells[1]')}, '%b %d, %Y') AS DATE) AS date,
+           {_cell(2)} AS c2, {_cell(3)} AS c3, {_cell(4)} AS c4, {_cell(5)} AS c5,
+           {_cell(6)} AS c6, {_cell(7)} AS c7
+    FROM scraped_rows WHERE len(cells) = 7
+)
+SELECT symbol, row_pos, date,
+       CASE WHEN regexp_matches(c2, {_DEC}) THEN CAST(c2 AS DOUBLE) END AS open,
+       CASE WHEN regexp_matches(c3, {_DEC}) THEN CAST(c3 AS DOUBLE) END AS high,
+       CASE WHEN regexp_matches(c4, {_DEC}) THEN CAST(c4 AS DOUBLE) END AS low,
+       CASE WHEN regexp_matches(c5, {_DEC}) THEN CAST(c5 AS DOUBLE) END AS close,
+       CASE WHEN regexp_matches(c6, {_DEC}) THEN CAST(c6 AS DOUBLE) END AS change,
+       CASE WHEN regexp_matches(c7, {_WHOLE})
+            THEN CAST(regexp_replace(c7, '\.0*$', '') AS BIGINT) END AS volume,
+       CAST(row_number() OVER (PARTITION BY symbol ORDER BY row_pos DESC) AS INTEGER) AS position
+FROM typed WHERE date IS NOT NULL
+"""
+
 WORD_COUNT_SQL = r"""
 SELECT word, count(*) AS n
 FROM (SELECT unnest(regexp_split_to_array(text, '[\t\n\x0B\f\r\x{85}\p{Z}]+')) AS word

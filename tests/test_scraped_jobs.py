@@ -15,6 +15,7 @@ CASES = [
     (scraped.clean_cells_safe, scraped.CLEAN_CELLS_SAFE_SQL),
     (scraped.reverse_rows, scraped.REVERSE_ROWS_SQL),
     (scraped.word_count, scraped.WORD_COUNT_SQL),
+    (scraped.scraped_price_rows, scraped.SCRAPED_PRICE_ROWS_SQL),
 ]
 
 
