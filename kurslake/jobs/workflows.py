@@ -29,7 +29,7 @@ DEFAULT_EXCHANGE = "WX"
 
 # DuckDB statements for the jobs that need no HTML parsing, over the input
 # tables registered as views under their own names.
-_CHOSEN_CTE = """
+CHOSEN_REPLIES_CTE = """
 chosen AS (
     SELECT symbol, arg_max(response_id, (requested_at, response_id)) AS response_id
     FROM usable GROUP BY symbol
@@ -40,7 +40,7 @@ chosen_replies AS (
 """
 
 REFRESH_STORED_PRICES_SQL = f"""
-WITH {PRICE_BARS_CTE}, {DECODED_CTE}, {_CHOSEN_CTE}
+WITH {PRICE_BARS_CTE}, {DECODED_CTE}, {CHOSEN_REPLIES_CTE}
 SELECT symbol, ts[i] AS timestamp, q.high[i] AS high, q.low[i] AS low, q.open[i] AS open,
        q.close[i] AS close, q.volume[i] AS volume, 'chart' AS source
 FROM chosen_replies, unnest(generate_series(1, len(ts))) AS u(i)
@@ -50,7 +50,7 @@ FROM bars WHERE symbol NOT IN (SELECT symbol FROM chosen)
 """
 
 REFRESH_STORED_DIVIDENDS_SQL = f"""
-WITH {DIVIDEND_ROWS_CTE}, {DECODED_CTE}, {_CHOSEN_CTE},
+WITH {DIVIDEND_ROWS_CTE}, {DECODED_CTE}, {CHOSEN_REPLIES_CTE},
 keyed AS (
     SELECT symbol, divs, unnest(json_keys(divs)) AS k
     FROM chosen_replies WHERE json_type(divs) = 'OBJECT'
