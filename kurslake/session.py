@@ -63,11 +63,31 @@ def shared_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """Like :func:`shared_checkpoint_dir` but fails when none is configured."""
+    """Like :func:`shared_checkpoint_dir` but never returns ``None``.
+
+    On a cluster a missing setting is an error: lineage-cutting saves must go
+    to a folder every executor can read. A local-mode session has a single
+    machine, so it gets a fresh scratch folder instead.
+    """
     folder = shared_checkpoint_dir(spark)
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: the job needs a shared folder "
-            "to cut lineage and keep state"
-        )
-    return folder
+    if folder:
+        return folder
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kurslake-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set: the job needs a shared folder "
+        "to cut lineage and keep state"
+    )
+
+
+def save_once(df):
+    """Save ``df`` to the checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several branches, so it is
+    computed once, and where a retry must see exactly the same rows.
+    """
+    require_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
