@@ -124,17 +124,19 @@ def analyse_all_exchanges(
     tables_dir: str,
     destination: str | None = None,
     fmt: str = "parquet",
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Close statistics of every registered exchange in one job.
 
-    With ``destination`` the result is also written there as csv or parquet.
+    With ``destination`` the result is also written there as csv or parquet
+    (``mode`` as in Spark's writer; by default the folder must be new).
     """
     lp, dp, ex = _pages(spark, tables_dir)
     result = analysis.analyse(lp, dp, ex, _t(spark, tables_dir, "stock_files"))
     if destination:
         if fmt not in ("csv", "parquet"):
             raise ValueError(f"unknown format {fmt!r}")
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode(mode)
         if fmt == "csv":
             writer.option("header", True).csv(destination)
         else:

@@ -16,7 +16,7 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EXCHANGES).option("multiLine", True).json(path)
 
 
-def write_registry(exchanges: DataFrame, path: str) -> None:
+def write_registry(exchanges: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the registry as a single multi-line JSON array file.
 
     The registry is a handful of rows that does not grow with the data, so
@@ -28,4 +28,4 @@ def write_registry(exchanges: DataFrame, path: str) -> None:
     document = rows.coalesce(1).agg(
         F.concat(F.lit("[\n"), F.array_join(F.sort_array(F.collect_list("j")), ",\n"), F.lit("\n]")).alias("value")
     )
-    document.write.mode("overwrite").text(path)
+    document.write.mode(mode).text(path)

@@ -294,6 +294,10 @@ def discover_files(
     ).where(F.col("kind").isNotNull())
 
 
-def write_rejects(rejects: DataFrame, quarantine_dir: str) -> None:
-    """Save set-aside lines (path, line_no, text) as Parquet for inspection."""
-    rejects.write.mode("overwrite").parquet(quarantine_dir)
+def write_rejects(rejects: DataFrame, quarantine_dir: str, mode: str = "errorifexists") -> None:
+    """Save set-aside lines (path, line_no, text) as Parquet for inspection.
+
+    By default the folder must not exist yet, so earlier findings are never
+    replaced by accident; pass ``mode="append"`` to collect several runs.
+    """
+    rejects.write.mode(mode).parquet(quarantine_dir)
