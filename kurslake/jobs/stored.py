@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kurslake.functions.formatting import two_decimals
 from kurslake.operators import ranking, statistics
+from kurslake.operators.bars import union_price_sources as combine_price_sources
 from kurslake.sources import stored_files as SF
 from kurslake.sources.tables import read_table
 
@@ -310,8 +312,6 @@ def order_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def format_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The close summary as text with two decimals, for reports."""
-    from kurslake.functions.formatting import two_decimals
-
     summary = statistics.close_summary(_bars(spark, tables_dir))
     return summary.select(
         "symbol", *[two_decimals(F.col(c)).alias(c) for c in ("max", "min", "mean", "median")]
@@ -381,7 +381,5 @@ def rank_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def union_price_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored bars and daily exports in one date-keyed table, aligned by name."""
-    from kurslake.operators.bars import union_price_sources as combine
-
     files = _files(spark, tables_dir)
-    return combine(SF.price_bars(files), SF.export_rows(files))
+    return combine_price_sources(SF.price_bars(files), SF.export_rows(files))

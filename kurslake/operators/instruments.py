@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from kurslake.operators.pages import (
     DEFAULT_LABEL,
+    first_matching_anchor,
     isin_from_url,
     latest_fetch,
     listing_rows,
     page_tickers,
+    successful,
 )
 from kurslake.sources.stored_files import STOCKS_DIR, header_only
 
@@ -141,8 +143,7 @@ def extract_tickers(detail_pages: DataFrame, label: str = DEFAULT_LABEL) -> Data
 
 
 def successful_distinct(pages: DataFrame) -> DataFrame:
-    from kurslake.operators.pages import successful
-
+    """Successful fetches, a page delivered twice counting once."""
     return successful(pages).dropDuplicates(["page_id"])
 
 
@@ -154,8 +155,6 @@ def follow_first_link(
 ) -> DataFrame:
     """For each listed company row, the first anchor to its detail path and
     the latest successful fetch of the page it points at."""
-    from kurslake.operators.pages import first_matching_anchor, successful
-
     pages = successful(listing_pages)
     registry = small_registry(exchanges).select(
         F.col("prefix").alias("exchange"),
