@@ -45,9 +45,13 @@ def extract_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_rows(successful(_t(spark, tables_dir, "listing_pages")))
 
 
-def extract_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ticker of every successfully fetched detail page (null when none)."""
-    return I.extract_tickers(_t(spark, tables_dir, "detail_pages"))
+def extract_tickers(spark: SparkSession, tables_dir: str, label: str = I.DEFAULT_LABEL) -> DataFrame:
+    """Ticker of every successfully fetched detail page (null when none).
+
+    ``label`` is the text a ``th`` must contain for its next ``td`` to hold
+    the ticker.
+    """
+    return I.extract_tickers(_t(spark, tables_dir, "detail_pages"), label)
 
 
 def resolve_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
