@@ -112,24 +112,34 @@ def parse(html: str) -> _Node:
 
 
 def _walk(node: _Node):
-    """Elements below ``node`` in document order."""
-    for child in node.children:
+    """Elements below ``node`` in document order.
+
+    Iterative, so deeply nested markup (thousands of unclosed tags) cannot
+    exhaust the interpreter's recursion limit.
+    """
+    stack = [iter(node.children)]
+    while stack:
+        child = next(stack[-1], None)
+        if child is None:
+            stack.pop()
+            continue
         if isinstance(child, _Node):
             yield child
-            yield from _walk(child)
+            stack.append(iter(child.children))
 
 
 def text_of(node: _Node) -> str:
+    """Concatenated text below ``node``, in document order."""
     parts = []
-
-    def collect(n):
-        for child in n.children:
-            if isinstance(child, str):
-                parts.append(child)
-            else:
-                collect(child)
-
-    collect(node)
+    stack = [iter(node.children)]
+    while stack:
+        child = next(stack[-1], None)
+        if child is None:
+            stack.pop()
+        elif isinstance(child, str):
+            parts.append(child)
+        else:
+            stack.append(iter(child.children))
     return "".join(parts)
 
 

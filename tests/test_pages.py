@@ -170,3 +170,11 @@ def test_listing_extraction_matches_brute_force_on_table_pages(spark):
         brute.feed(p.html)
         want = [row[0].strip() for row in brute.rows if len(row) > 1]
         assert [isin for _, isin in sorted(got.get(p.page_id, []))] == want
+
+
+def test_deeply_nested_markup_does_not_exhaust_recursion():
+    # Made-up page with thousands of unclosed tags around the panel.
+    page = "<div>" * 5000 + LISTING + "</span>" * 10
+    kept = [r for r in H.panel_rows(page) if r[1] > 1]
+    assert [r[2].strip() for r in kept] == ["XX0000000001", "XX0000000002", "XX0000000001"]
+    assert H.label_cells("<b>" * 5000 + DETAIL_OK)[1][3].strip() == "AAA"
