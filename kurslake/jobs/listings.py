@@ -114,11 +114,10 @@ def fetch_detail_pages(spark: SparkSession, tables_dir: str, transport=None, con
     ``transport`` is ``url -> (status, body, error)``; the default is a plain
     HTTP GET. Save the result before deriving anything from it.
     """
-    listed = I.listed_companies(_t(spark, tables_dir, "listing_pages"), _t(spark, tables_dir, "exchanges"))
-    registry = I.small_registry(_t(spark, tables_dir, "exchanges")).select(
-        F.col("prefix").alias("exchange"), "detail_url"
-    )
-    urls = listed.join(registry, "exchange").select(F.concat("detail_url", "isin").alias("url"))
+    registry = I.small_registry(_t(spark, tables_dir, "exchanges"))
+    listed = I.listed_companies(_t(spark, tables_dir, "listing_pages"), registry)
+    prefixes = registry.select(F.col("prefix").alias("exchange"), "detail_url")
+    urls = listed.join(prefixes, "exchange").select(F.concat("detail_url", "isin").alias("url"))
     return fetch_responses(urls, transport or http_get, concurrency)
 
 

@@ -36,23 +36,27 @@ def small_registry(exchanges: DataFrame) -> DataFrame:
     return F.broadcast(exchanges) if n <= REGISTRY_BROADCAST_LIMIT else exchanges
 
 
-def current_listing_pages(listing_pages: DataFrame, exchanges: DataFrame) -> DataFrame:
-    """Per listing URL of a registered exchange, its latest successful fetch."""
+def current_listing_pages(listing_pages: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per listing URL of a registered exchange, its latest successful fetch.
+
+    ``registry`` is the exchanges table, usually already passed through
+    :func:`small_registry`.
+    """
     registered = listing_pages.join(
-        small_registry(exchanges).select(F.col("prefix").alias("exchange")), "exchange", "left_semi"
+        registry.select(F.col("prefix").alias("exchange")), "exchange", "left_semi"
     )
     return latest_fetch(registered)
 
 
-def listed_companies(listing_pages: DataFrame, exchanges: DataFrame) -> DataFrame:
+def listed_companies(listing_pages: DataFrame, registry: DataFrame) -> DataFrame:
     """Distinct (exchange, isin) pairs of the current company lists."""
-    rows = listing_rows(current_listing_pages(listing_pages, exchanges))
+    rows = listing_rows(current_listing_pages(listing_pages, registry))
     return rows.select("exchange", "isin").distinct()
 
 
 def duplicate_listings(listing_pages: DataFrame, exchanges: DataFrame) -> DataFrame:
     """ISINs listed more than once in an exchange's current company list."""
-    rows = listing_rows(current_listing_pages(listing_pages, exchanges))
+    rows = listing_rows(current_listing_pages(listing_pages, small_registry(exchanges)))
     return (
         rows.groupBy("exchange", "isin")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("page_id").alias("n_pages"))
@@ -73,11 +77,10 @@ def resolve_symbols(
     page or no ticker). ``symbol = ticker || '.' || exchange``, null with the
     ticker. Companies without a symbol are kept here.
     """
-    companies = listed_companies(listing_pages, exchanges)
-    registry = small_registry(exchanges).select(
-        F.col("prefix").alias("exchange"), "detail_url"
-    )
-    wanted = companies.join(registry, "exchange").select(
+    registry = small_registry(exchanges)
+    companies = listed_companies(listing_pages, registry)
+    prefixes = registry.select(F.col("prefix").alias("exchange"), "detail_url")
+    wanted = companies.join(prefixes, "exchange").select(
         "exchange", "isin", F.concat("detail_url", "isin").alias("url")
     )
     # Detail pages are about one per listed company, so every latest fetch is
