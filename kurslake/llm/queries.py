@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kurslake.llm import labelled, packing, pii, piece_encoding, quality, toxicity
+from kurslake.llm.near_duplicates import near_duplicate_groups
 from kurslake.sources.tables import read_table
 
 PREDICTED_FROM = 0.3
@@ -49,3 +50,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _predictions(scores: DataFrame, held_out) -> DataFrame:
     predicted = (F.col("score") >= PREDICTED_FROM).cast("int")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their word pairs; the smallest id of each is kept."""
+    groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"), words=2, percent=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
