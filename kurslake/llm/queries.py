@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from kurslake.llm import labelled, packing, pii, piece_encoding, quality, toxicity
 from kurslake.llm.near_duplicates import near_duplicate_groups
+from kurslake.llm.neighbours import nearest_neighbours
+from kurslake.llm.repeated_bytes import remove_repeated_bytes
+from kurslake.llm.repeated_words import remove_repeated_words
+from kurslake.llm.vector_duplicates import near_duplicate_vectors
 from kurslake.sources.tables import read_table
 
 PREDICTED_FROM = 0.3
@@ -56,3 +60,28 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs; the smallest id of each is kept."""
     groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"), words=2, percent=80)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, count=5)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 13 words that an earlier one holds, as a digest."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    left = remove_repeated_words(documents, length=13, keep_layout=False)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 400-byte strings that occur more than once, as a digest."""
+    left = remove_repeated_bytes(read_table(spark, tables_dir, "documents"), length=400)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors with equal labels and a cosine of 0.98 or more; the smallest id of each is kept."""
+    groups = near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), least=0.98)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
