@@ -36,6 +36,8 @@ COORDINATES = 64
 MATCHES = 36  # at a similarity of 0.8, fewer than this many match in under 1 of 100,000 pairs
 PREFIX = COORDINATES - MATCHES + 1
 SKETCH_CELLS = 1 << 20
+SLICES = 16
+MOST = (1 << 20) - 1  # counts beyond this are all the same
 NEIGHBOURS = 8  # documents of a posting list that are compared with each other at first
 LONG_LIST = 64  # longer posting lists are compared in blocks, without listing pairs
 BLOCK = 1024  # documents on either side of a block
@@ -97,25 +99,35 @@ def _items(column: pa.Array) -> np.ndarray:
 
 def rarity_sketch(signed: DataFrame) -> np.ndarray:
     """How often the pairs of each sketch cell occur in all signatures."""
+    width = SKETCH_CELLS // SLICES
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SKETCH_CELLS, np.int64)
         for batch in batches:
             if batch.num_rows:
                 counts += np.bincount((_items(batch.column(0)) % np.uint64(SKETCH_CELLS)).astype(np.int64).ravel(), minlength=SKETCH_CELLS)
-        cells = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "number"])
+        slices = [part.tobytes() for part in np.minimum(counts, MOST).astype(np.uint32).reshape(SLICES, width)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(slices, pa.binary())], ["slice", "counts"])
 
-    cells = signed.select("signature").mapInArrow(counted, "cell long, number long").groupBy("cell").agg(F.sum("number").alias("number"))
-    found = cells.toPandas()  # at most one row per cell
-    sketch = np.zeros(SKETCH_CELLS, np.int64)
-    sketch[found.cell] = found.number
-    return sketch
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(width, np.int64)
+        for batch in batches:
+            at = batch.column("slice").slice(0, 1)
+            for counts in batch.column("counts").to_pylist():
+                total += np.frombuffer(counts, np.uint32)
+        yield pa.RecordBatch.from_arrays([at, pa.array([np.minimum(total, MOST).astype(np.uint32).tobytes()])], ["slice", "counts"])
+
+    slices = signed.select("signature").mapInArrow(counted, "slice int, counts binary")
+    slices = slices.groupBy("slice").applyInArrow(summed, "slice int, counts binary")
+    sketch = np.zeros((SLICES, width), np.uint32)
+    for at, counts in slices.toLocalIterator():  # a fixed number of rows of fixed size
+        sketch[at] = np.frombuffer(counts, np.uint32)
+    return sketch.ravel()
 
 
 def postings(signed: DataFrame, sketch: np.ndarray) -> DataFrame:
     """The rarest coordinate-value pairs of each signature with its document."""
-    shared = signed.sparkSession.sparkContext.broadcast(np.minimum(sketch, 1 << 20).astype(np.uint32))
+    shared = signed.sparkSession.sparkContext.broadcast(sketch)
 
     def posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
