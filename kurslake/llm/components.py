@@ -18,18 +18,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     spread by the joins' skew handling; every round is saved, which cuts lineage.
     """
     hi, lo = F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")
-    stars = save_once(links.where("a <> b").select(hi, lo).distinct())
-    before = None
-    while (now := stars.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()) != before:
-        before = now
+    stars = save_once(links.where("a <> b").select(hi, lo))
+    # Stars are done when no centre hangs on another one and no node on two.
+    while True:
         both = stars.unionAll(stars.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
         smallest = both.groupBy("hi").agg(F.least(F.min("lo"), F.col("hi")).alias("low"))
         larger = both.where("lo > hi").join(smallest, "hi").select(F.col("lo").alias("hi"), F.col("low").alias("lo"))
-        larger = larger.distinct()
         smallest = larger.groupBy("hi").agg(F.min("lo").alias("low"))
-        known = larger.join(smallest, "hi")
-        smaller = known.where("lo <> low").select(F.col("lo").alias("hi"), F.col("low").alias("lo"))
+        smaller = larger.join(smallest, "hi").where("lo <> low").select(F.col("lo").alias("hi"), F.col("low").alias("lo"))
         stars = save_once(smaller.unionAll(smallest.select("hi", F.col("low").alias("lo"))).distinct())
+        if stars.groupBy("hi").count().where("count > 1").isEmpty() and stars.join(stars.select(F.col("hi").alias("lo")), "lo", "left_semi").isEmpty():
+            break
     roots = stars.select("lo").distinct()
     return stars.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionAll(
         roots.select(F.col("lo").alias("node"), F.col("lo").alias("component"))

@@ -7,8 +7,9 @@ documents are compared only if enough coordinates collide.
 
 * Equal sets are found by their hashes first; one of each goes on.
 * Prefix: a pair with ``MATCHES`` equal coordinates out of ``COORDINATES`` shares at
-  least one among the ``COORDINATES - MATCHES + 1`` rarest of either document, so only
-  those are posted. Rarity comes from counts of all signatures in a sketch of fixed size.
+  least ``SHARED`` among the ``COORDINATES - MATCHES + SHARED`` rarest of either document,
+  so only those are posted, and documents with fewer collisions are done. Rarity comes
+  from counts of all signatures in a sketch of fixed size.
 * Skipping: a posting list is first compared with one document only, the one with most
   collisions. Once the links found have been joined to groups, lists within one group
   are skipped, and only documents of different groups are compared further.
@@ -34,11 +35,11 @@ from kurslake.session import save_once
 
 COORDINATES = 64
 MATCHES = 36  # at a similarity of 0.8, fewer than this many match in under 1 of 100,000 pairs
-PREFIX = COORDINATES - MATCHES + 1
-SKETCH_CELLS = 1 << 20
-SLICES = 16
-MOST = (1 << 20) - 1  # counts beyond this are all the same
-NEIGHBOURS = 8  # documents of a posting list that are compared with each other at first
+SHARED = 4
+PREFIX = COORDINATES - MATCHES + SHARED
+SKETCH_CELLS = 1 << 24
+SLICES = 64
+MOST = 255  # counts beyond this are all the same
 LONG_LIST = 64  # longer posting lists are compared in blocks, without listing pairs
 BLOCK = 1024  # documents on either side of a block
 FACTORS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -102,26 +103,27 @@ def rarity_sketch(signed: DataFrame) -> np.ndarray:
     width = SKETCH_CELLS // SLICES
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SKETCH_CELLS, np.int64)
+        counts = np.zeros(SKETCH_CELLS, np.uint8)
         for batch in batches:
             if batch.num_rows:
-                counts += np.bincount((_items(batch.column(0)) % np.uint64(SKETCH_CELLS)).astype(np.int64).ravel(), minlength=SKETCH_CELLS)
-        slices = [part.tobytes() for part in np.minimum(counts, MOST).astype(np.uint32).reshape(SLICES, width)]
+                cells, times = np.unique(_items(batch.column(0)) % np.uint64(SKETCH_CELLS), return_counts=True)
+                counts[cells] = np.minimum(counts[cells] + times, MOST)
+        slices = [part.tobytes() for part in counts.reshape(SLICES, width)]
         yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(slices, pa.binary())], ["slice", "counts"])
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(width, np.int64)
+        total = np.zeros(width, np.uint16)
         for batch in batches:
             at = batch.column("slice").slice(0, 1)
             for counts in batch.column("counts").to_pylist():
-                total += np.frombuffer(counts, np.uint32)
-        yield pa.RecordBatch.from_arrays([at, pa.array([np.minimum(total, MOST).astype(np.uint32).tobytes()])], ["slice", "counts"])
+                total = np.minimum(total + np.frombuffer(counts, np.uint8), MOST)
+        yield pa.RecordBatch.from_arrays([at, pa.array([total.astype(np.uint8).tobytes()])], ["slice", "counts"])
 
     slices = signed.select("signature").mapInArrow(counted, "slice int, counts binary")
     slices = slices.groupBy("slice").applyInArrow(summed, "slice int, counts binary")
-    sketch = np.zeros((SLICES, width), np.uint32)
+    sketch = np.zeros((SLICES, width), np.uint8)
     for at, counts in slices.toLocalIterator():  # a fixed number of rows of fixed size
-        sketch[at] = np.frombuffer(counts, np.uint32)
+        sketch[at] = np.frombuffer(counts, np.uint8)
     return sketch.ravel()
 
 
@@ -220,39 +222,38 @@ def links_in_blocks(lists: DataFrame, documents: DataFrame, words: int, percent:
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per document: the size of its shingle set and the smallest id it is linked with, directly or not."""
-    signed = signatures(documents, words)
+    signed = save_once(signatures(documents, words))
     same = signed.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("first"))
-    signed = save_once(signed.join(same, ["n_shingles", "set_a", "set_b"], "left"))
-    firsts = signed.where("doc_id = first").select("doc_id", "signature")
-    posted = postings(firsts, rarity_sketch(firsts))
+    sets = save_once(signed.drop("signature").join(same, ["n_shingles", "set_a", "set_b"], "left").select("doc_id", "n_shingles", "first"))
+    signed = signed.select("doc_id", "signature").join(sets.where("doc_id = first").select("doc_id"), "doc_id")
+    signed = save_once(signed)
+    posted = postings(signed, rarity_sketch(signed))
     lists = posted.groupBy("item").agg(F.count("*").alias("size")).where("size > 1")
     posted = save_once(posted.join(lists, "item"))
+    # The document with most collisions is likely what the others were copied from.
+    collisions = posted.groupBy("doc_id").agg(F.sum("size").alias("collisions"), F.count("*").alias("shared"))
+    posted = save_once(posted.join(collisions.where(F.col("shared") >= SHARED).drop("shared"), "doc_id"))
 
     def links_of(pairs: DataFrame) -> DataFrame:
-        alike = save_once(matching_pairs(pairs.distinct(), firsts))
+        alike = save_once(matching_pairs(pairs.distinct(), signed))
         return save_once(confirmed_links(alike, documents, words, percent))
 
-    # The document with most collisions is likely what the others were copied from.
-    collisions = posted.groupBy("doc_id").agg(F.sum("size").alias("collisions"))
-    heads = posted.join(collisions, "doc_id").groupBy("item").agg(F.max(F.struct("collisions", "doc_id")).getField("doc_id").alias("head"))
+    heads = posted.groupBy("item").agg(F.max(F.struct("collisions", "doc_id")).getField("doc_id").alias("head"), F.count("*").alias("left"))
     pair = F.least("head", "doc_id").alias("a"), F.greatest("head", "doc_id").alias("b")
-    links = links_of(posted.join(heads, "item").where("doc_id <> head").select(*pair))
-
-    # First among a few documents of each list, then among all that are still apart.
-    for neighbours in (NEIGHBOURS, None):
-        groups = connected_components(links).withColumnRenamed("node", "doc_id")
-        grouped = posted.where("size > 2").join(groups, "doc_id", "left")
-        grouped = save_once(grouped.select("item", "doc_id", "size", F.coalesce("component", "doc_id").alias("component")))
-        apart = grouped.groupBy("item").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        part = F.lit(0) if neighbours is None else F.pmod(F.xxhash64("doc_id", "item"), F.ceil(F.col("size") / neighbours))
-        rest = save_once(grouped.join(apart.select("item"), "item").withColumn("part", part))
-        if neighbours is None and not (long := rest.where(F.col("size") > LONG_LIST)).isEmpty():
-            links = links.unionAll(save_once(links_in_blocks(long, documents, words, percent)))
-            rest = rest.where(F.col("size") <= LONG_LIST)
-        one, other = (rest.select("item", "part", F.col("doc_id").alias(k), F.col("component").alias(f"group_{k}")) for k in ("a", "b"))
-        links = links.unionAll(links_of(one.join(other, ["item", "part"]).where("a < b and group_a <> group_b").select("a", "b")))
+    posted = posted.join(heads.where("left > 1"), "item")
+    links = links_of(posted.where("doc_id <> head").select(*pair))
+
+    # What is still apart in a list although it may belong together.
+    groups = connected_components(links).withColumnRenamed("node", "doc_id")
+    grouped = posted.where("left > 2").join(groups, "doc_id", "left")
+    grouped = save_once(grouped.select("item", "doc_id", "left", F.coalesce("component", "doc_id").alias("component")))
+    apart = grouped.groupBy("item").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rest = save_once(grouped.join(apart.select("item"), "item"))
+    long = rest.where(F.col("left") > LONG_LIST)
+    if not long.isEmpty():
+        links = links.unionAll(save_once(links_in_blocks(long, documents, words, percent)))
+    one, other = (rest.where(F.col("left") <= LONG_LIST).select("item", F.col("doc_id").alias(k), F.col("component").alias(f"group_{k}")) for k in ("a", "b"))
+    links = links.unionAll(links_of(one.join(other, "item").where("a < b and group_a <> group_b").select("a", "b")))
 
     groups = connected_components(links).withColumnRenamed("node", "first")
-    return signed.select("doc_id", "n_shingles", "first").join(groups, "first", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")
-    )
+    return sets.join(groups, "first", "left").select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
