@@ -28,7 +28,7 @@ from kurslake.llm.runs import Runs, window_runs
 from kurslake.llm.spans import LENGTH_BITS, covered, with_spans
 from kurslake.llm.texts import BASES, SpanHasher, flat_bytes, mixed, text_blocks, word_bounds
 
-SKETCH_BITS = 27
+SKETCH_BITS = 28
 SLICES = 64
 
 
@@ -152,8 +152,7 @@ def repeated_spans(documents: DataFrame, length: int, bits: int = SKETCH_BITS) -
             yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(ids), pa.array(span)], ["hash", "doc_id", "span"])
 
     candidates = documents.mapInArrow(grouped, "hash long, doc_id long, span long")
-    earliest = candidates.groupBy("hash").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    earliest = earliest.where("earliest < latest").select("hash", "earliest")
+    earliest = candidates.groupBy("hash").agg(F.min("doc_id").alias("earliest"))
     return candidates.join(earliest, "hash").where("doc_id > earliest").select("doc_id", "span")
 
 
