@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
+from comparison import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
 from kurslake.jobs import charts
 
 CASES = [

@@ -11,7 +11,7 @@ from html.parser import HTMLParser
 
 from pyspark.sql import functions as F
 
-from conftest import scale_dir
+from comparison import scale_dir
 from kurslake.functions import html as H
 from kurslake.operators import instruments as I
 from kurslake.operators import pages as PG

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import scale_dir
+from comparison import scale_dir
 from kurslake.functions.sequence import numbered
 from kurslake.jobs import charts, listings, stored
 

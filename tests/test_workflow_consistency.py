@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_root, rows_of_spark
+from comparison import assert_same_rows, data_root, rows_of_spark
 from kurslake.jobs import charts, listings, stored, workflows
 
 SCALES = ["sf0.01", "odd"]

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of_spark, scale_dir
+from comparison import assert_same_rows, rows_of_spark, scale_dir
 from kurslake.jobs import stored, workflows
 from kurslake.sources import store
 
