@@ -209,7 +209,7 @@ def links_in_blocks(lists: DataFrame, documents: DataFrame, words: int, percent:
     block meets every other one in a task of its own, and only links leave the tasks.
     """
     heads = lists.groupBy("item").agg(F.min("doc_id").alias("a"))
-    families = connected_components(lists.join(heads, "item").select("a", F.col("doc_id").alias("b")))
+    families = connected_components(lists.join(heads, "item").select("a", F.col("doc_id").alias("b")).distinct())
     members = lists.select("doc_id", "component").distinct().join(families.withColumnsRenamed({"node": "doc_id", "component": "family"}), "doc_id")
     blocks = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = save_once(members.join(blocks, "family").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks")))
