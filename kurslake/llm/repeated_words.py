@@ -8,8 +8,8 @@ a repeat if it also starts in a document with a smaller id.
 To keep both passes small, windows are handled in runs that equal texts cut alike (see
 ``runs``). The sketch also knows whether a run always occurs in the same context. Such
 runs are grouped whole, all others window by window, so a collision in the sketch costs
-some time but never changes the result. The sketch has a fixed size; when a corpus
-outgrows it, more windows reach the second pass.
+some time but never changes the result. The sketch grows with the corpus up to a fixed
+size (96 MB in all); beyond it, more windows reach the second pass.
 
 Windows are judged on the input, not on what is left after removal. Rows that share an
 id count as one document. Rows without an id or text lose nothing.
@@ -28,7 +28,7 @@ from kurslake.llm.runs import Runs, window_runs
 from kurslake.llm.spans import LENGTH_BITS, covered, with_spans
 from kurslake.llm.texts import BASES, SpanHasher, flat_bytes, mixed, text_blocks, word_bounds
 
-SKETCH_BITS = 28
+SKETCH_BITS = (16, 28)  # smallest and largest sketch, as powers of two
 SLICES = 64
 
 
@@ -68,7 +68,13 @@ class Sketch:
         return repeated, repeated & self._test(self.varied, first)
 
 
-def merged_sketch(documents: DataFrame, length: int, bits: int = SKETCH_BITS) -> Sketch:
+def fitting_bits(documents: DataFrame) -> int:
+    """Size of a sketch with about eight cells per run, within the bounds."""
+    characters = documents.agg(F.sum(F.length("text"))).first()[0] or 0
+    return int(np.clip(np.ceil(np.log2(characters / 4 + 1)), *SKETCH_BITS))
+
+
+def merged_sketch(documents: DataFrame, length: int, bits: int) -> Sketch:
     """Sketch every task's runs and merge the sketches slice by slice."""
     width = 1 << bits
     per_slice = width // SLICES
@@ -129,10 +135,10 @@ def merged_sketch(documents: DataFrame, length: int, bits: int = SKETCH_BITS) ->
     return sketch
 
 
-def repeated_spans(documents: DataFrame, length: int, bits: int = SKETCH_BITS) -> DataFrame:
+def repeated_spans(documents: DataFrame, length: int, bits: int | None = None) -> DataFrame:
     """Spans of words (``doc_id``, ``span``) whose windows also start in a document with a smaller id."""
     documents = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
-    shared = documents.sparkSession.sparkContext.broadcast(merged_sketch(documents, length, bits))
+    shared = documents.sparkSession.sparkContext.broadcast(merged_sketch(documents, length, bits or fitting_bits(documents)))
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -156,7 +162,7 @@ def repeated_spans(documents: DataFrame, length: int, bits: int = SKETCH_BITS) -
     return candidates.join(earliest, "hash").where("doc_id > earliest").select("doc_id", "span")
 
 
-def remove_repeated_words(documents: DataFrame, length: int = 13, bits: int = SKETCH_BITS, keep_layout: bool = True) -> DataFrame:
+def remove_repeated_words(documents: DataFrame, length: int = 13, bits: int | None = None, keep_layout: bool = True) -> DataFrame:
     """All rows and columns, with repeated passages removed from ``text``; adds ``n_words`` and ``n_removed``.
 
     What is left of a text is joined by single blanks. With ``keep_layout``, texts
