@@ -18,7 +18,7 @@ MEASURES = ["high", "low", "open", "close", "volume"]
 
 def decode(body: Column) -> Column:
     """The chart document as a struct; null fields when the body is not JSON."""
-    return F.from_json(body, CHART_DOCUMENT, {"mode": "PERMISSIVE"})
+    return F.from_json(body, CHART_DOCUMENT, {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def fetched(status: Column, body: Column) -> Column:
@@ -91,7 +91,7 @@ def explode_dividends(chosen: DataFrame, keep: list[str]) -> DataFrame:
     return chosen.select(*keep, F.explode("dividends").alias("dividend_key", "entry")).select(
         *keep,
         "dividend_key",
-        F.when(F.col("dividend_key").rlike(r"^[+-]?[0-9]+$"), F.col("dividend_key").cast("bigint")).alias(
+        F.when(F.col("dividend_key").rlike(r"^[+-]?[0-9]+$"), F.col("dividend_key").try_cast("bigint")).alias(
             "timestamp"
         ),
         F.col("entry.amount").alias("amount"),

@@ -27,7 +27,8 @@ def field(parts: Column, i: int) -> Column:
 
 
 def is_integer(c: Column) -> Column:
-    return c.rlike(INTEGER_PATTERN)
+    """An integer that fits into 64 bits."""
+    return c.rlike(INTEGER_PATTERN) & c.try_cast("bigint").isNotNull()
 
 
 def is_decimal(c: Column) -> Column:
@@ -35,7 +36,8 @@ def is_decimal(c: Column) -> Column:
 
 
 def is_whole(c: Column) -> Column:
-    return c.rlike(WHOLE_PATTERN)
+    """A whole number that fits into 64 bits."""
+    return c.rlike(WHOLE_PATTERN) & F.regexp_extract(c, r"^([+-]?[0-9]+)", 1).try_cast("bigint").isNotNull()
 
 
 def empty_or(c: Column, check) -> Column:
@@ -45,7 +47,7 @@ def empty_or(c: Column, check) -> Column:
 
 def to_long(c: Column) -> Column:
     """Integer text to bigint (validated beforehand)."""
-    return c.cast("bigint")
+    return c.try_cast("bigint")
 
 
 def to_double_or_null(c: Column) -> Column:
@@ -56,7 +58,7 @@ def to_double_or_null(c: Column) -> Column:
 def whole_to_long_or_null(c: Column) -> Column:
     """Whole-number text ("291", "291.0") to bigint; empty becomes null."""
     digits = F.regexp_extract(c, r"^([+-]?[0-9]+)", 1)
-    return F.when(c != F.lit(""), digits.cast("bigint"))
+    return F.when(c != F.lit(""), digits.try_cast("bigint"))
 
 
 def strip_unicode_space(c: Column) -> Column:
