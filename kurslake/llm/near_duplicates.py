@@ -39,6 +39,7 @@ SHARED = 4
 PREFIX = COORDINATES - MATCHES + SHARED
 SKETCH_CELLS = 1 << 24
 SLICES = 64
+FETCHES = 4  # jobs that bring the merged sketch to where it is broadcast
 MOST = 255  # counts beyond this are all the same
 LONG_LIST = 64  # longer posting lists are compared in blocks, without listing pairs
 BLOCK = 1024  # documents on either side of a block
@@ -122,7 +123,7 @@ def rarity_sketch(signed: DataFrame) -> np.ndarray:
     slices = signed.select("signature").mapInArrow(counted, "slice int, counts binary")
     slices = slices.groupBy("slice").applyInArrow(summed, "slice int, counts binary")
     sketch = np.zeros((SLICES, width), np.uint8)
-    for at, counts in slices.toLocalIterator():  # a fixed number of rows of fixed size
+    for at, counts in slices.repartition(FETCHES).toLocalIterator():  # a fixed number of rows of fixed size
         sketch[at] = np.frombuffer(counts, np.uint8)
     return sketch.ravel()
 

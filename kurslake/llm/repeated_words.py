@@ -30,6 +30,7 @@ from kurslake.llm.texts import BASES, SpanHasher, flat_bytes, mixed, text_blocks
 
 SKETCH_BITS = (16, 28)  # smallest and largest sketch, as powers of two
 SLICES = 64
+FETCHES = 4  # jobs that bring the merged sketch to where it is broadcast
 
 
 def word_runs(column: pa.Array, length: int) -> tuple[Runs, SpanHasher, np.ndarray, np.ndarray]:
@@ -128,7 +129,7 @@ def merged_sketch(documents: DataFrame, length: int, bits: int) -> Sketch:
     slices = slices.groupBy("line", "part").applyInArrow(merged, "line int, part int, repeated binary, varied binary")
     sketch = Sketch(bits)
     size = per_slice >> 3
-    for line, part, repeated, varied in slices.toLocalIterator():  # a fixed number of rows of fixed size
+    for line, part, repeated, varied in slices.repartition(FETCHES).toLocalIterator():  # a fixed number of rows of fixed size
         sketch.repeated[line, part * size : (part + 1) * size] = np.frombuffer(repeated, np.uint8)
         if line == 0:
             sketch.varied[part * size : (part + 1) * size] = np.frombuffer(varied, np.uint8)
