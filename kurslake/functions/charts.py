@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kurslake.schemas import CHART_DOCUMENT
 
@@ -17,8 +18,15 @@ MEASURES = ["high", "low", "open", "close", "volume"]
 
 
 def decode(body: Column) -> Column:
-    """The chart document as a struct; null fields when the body is not JSON."""
-    return F.from_json(body, CHART_DOCUMENT, {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    """The chart document as a struct; null fields when the body is not JSON.
+
+    The JSON reader stops behind the first value. Decoding the body as a field of
+    an enclosing object makes it see, and refuse, text behind the document.
+    """
+    enclosed = F.concat(F.lit('{"reply":'), body, F.lit("}"))
+    schema = T.StructType([T.StructField("reply", CHART_DOCUMENT)])
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(enclosed, schema, strict).getField("reply")
 
 
 def fetched(status: Column, body: Column) -> Column:
@@ -71,7 +79,10 @@ def outcome(fetched_col: Column, usable_col: Column) -> Column:
 
 
 def explode_bars(chosen: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per array position: ``keep`` columns, pos and the six values."""
+    """One row per array position: ``keep`` columns, pos and the six values.
+
+    Volumes may be spelled with a fraction (``291.0``); one that is no whole number is null.
+    """
     zipped = F.arrays_zip(
         F.col("ts").alias("timestamp"), *[F.col(m).alias(m) for m in MEASURES]
     )
@@ -79,7 +90,8 @@ def explode_bars(chosen: DataFrame, keep: list[str]) -> DataFrame:
         *keep,
         F.col("pos").cast("int").alias("pos"),
         F.col("bar.timestamp").alias("timestamp"),
-        *[F.col(f"bar.{m}").alias(m) for m in MEASURES],
+        *[F.col(f"bar.{m}").alias(m) for m in MEASURES[:-1]],
+        F.when(F.col("bar.volume") % 1 == 0, F.col("bar.volume").try_cast("bigint")).alias("volume"),
     )
 
 

@@ -15,12 +15,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kurslake.functions.joins import small_side
 from kurslake.jobs.charts import DECODED_CTE
 from kurslake.jobs.stored import DIVIDEND_ROWS_CTE, PRICE_BARS_CTE
 from kurslake.operators.bars import union_all as union_by_position
 from kurslake.operators.charts import chart_to_prices
 from kurslake.plans import analysis, ingest
-from kurslake.session import require_checkpoint_dir
+from kurslake.session import require_checkpoint_dir, save_once
 from kurslake.sources import store
 from kurslake.sources.stored_files import STOCKS_DIR, dividend_rows, price_bars
 from kurslake.sources.tables import read_table
@@ -201,11 +202,10 @@ def refresh_stored_prices(
     spark: SparkSession, tables_dir: str, store_root: str | None = None, fmt: str = "csv"
 ) -> DataFrame:
     """Stored bars upserted with each symbol's latest usable chart."""
-    merged = ingest.refreshed_prices(
-        price_bars(_t(spark, tables_dir, "stock_files")), _t(spark, tables_dir, "chart_responses")
-    )
+    responses = _t(spark, tables_dir, "chart_responses")
+    merged = ingest.refreshed_prices(price_bars(_t(spark, tables_dir, "stock_files")), responses)
     if store_root:
-        ingest.apply_price_refresh(merged, store_root, fmt)
+        ingest.apply_price_refresh(merged, ingest.chart_symbols(responses), store_root, fmt)
     return merged
 
 
@@ -238,7 +238,7 @@ def load_symbols(
     else:
         requested = _t(spark, tables_dir, "chart_responses").select("symbol").distinct()
         paths = requested.select(F.concat(F.lit(STOCKS_DIR), "symbol", F.lit(".csv")).alias("path"))
-        wanted = files.join(paths, "path", "left_semi")
+        wanted = files.join(small_side(save_once(paths)), "path", "left_semi")
     return price_bars(wanted)
 
 

@@ -40,7 +40,7 @@ def response_summary(responses: DataFrame) -> DataFrame:
         "usable",
         C.outcome(F.col("fetched"), F.col("usable")).alias("outcome"),
         "n_bars",
-        F.when(F.col("usable"), F.coalesce(F.size("dividends"), F.lit(0)).cast("bigint")).alias(
+        F.when(F.col("usable"), F.when(F.col("dividends").isNull(), 0).otherwise(F.size("dividends")).cast("bigint")).alias(
             "n_dividends"
         ),
         F.when(F.col("usable"), F.array_max("ts")).alias("last_timestamp"),

@@ -114,7 +114,7 @@ _QUOTE = T.StructType(
         T.StructField("low", T.ArrayType(T.DoubleType())),
         T.StructField("open", T.ArrayType(T.DoubleType())),
         T.StructField("close", T.ArrayType(T.DoubleType())),
-        T.StructField("volume", T.ArrayType(T.LongType())),
+        T.StructField("volume", T.ArrayType(T.DoubleType())),
     ]
 )
 

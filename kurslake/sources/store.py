@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from kurslake.functions.sequence import numbered
 from kurslake.sources.stored_files import classify_dividend_text, classify_price_text
@@ -129,6 +130,22 @@ def _for_format(rows: DataFrame, kind: str, fmt: str) -> DataFrame:
     return rows.select(F.lit(kind).alias("kind"), "symbol", index, *values)
 
 
+def stored_symbols(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Symbols that have a history of this kind (``price`` or ``dividend``), empty ones included.
+
+    Only the names of the partition folders are read; a missing root has none.
+    """
+    files = spark.read.format("binaryFile").option("basePath", root)
+    schema = "path string, modificationTime timestamp, length long, content binary, kind string, symbol string"
+    try:
+        found = files.schema(schema).load(root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "symbol string")
+    return found.where(F.col("kind") == kind).select("symbol").distinct()
+
+
 def _read_text(spark: SparkSession, root: str, kind: str) -> DataFrame:
     files = (
         spark.read.schema("value string, kind string, symbol string")
