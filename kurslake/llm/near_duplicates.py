@@ -109,18 +109,25 @@ def rarity_sketch(signed: DataFrame) -> np.ndarray:
             if batch.num_rows:
                 cells, times = np.unique(_items(batch.column(0)) % np.uint64(SKETCH_CELLS), return_counts=True)
                 counts[cells] = np.minimum(counts[cells] + times, MOST)
-        slices = [part.tobytes() for part in counts.reshape(SLICES, width)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(slices, pa.binary())], ["slice", "counts"])
+        # Only cells in use leave the task, so what is merged grows with the corpus, not with the number of tasks.
+        for at, part in enumerate(counts.reshape(SLICES, width)):
+            used = np.flatnonzero(part)
+            if len(used):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([at], pa.int32()), pa.array([used.astype(np.uint32).tobytes()]), pa.array([part[used].tobytes()])],
+                    ["slice", "cells", "counts"],
+                )
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(width, np.uint16)
         for batch in batches:
             at = batch.column("slice").slice(0, 1)
-            for counts in batch.column("counts").to_pylist():
-                total = np.minimum(total + np.frombuffer(counts, np.uint8), MOST)
+            for cells, counts in zip(batch.column("cells"), batch.column("counts")):
+                used = np.frombuffer(cells.as_buffer(), np.uint32)
+                total[used] = np.minimum(total[used] + np.frombuffer(counts.as_buffer(), np.uint8), MOST)
         yield pa.RecordBatch.from_arrays([at, pa.array([total.astype(np.uint8).tobytes()])], ["slice", "counts"])
 
-    slices = signed.select("signature").mapInArrow(counted, "slice int, counts binary")
+    slices = signed.select("signature").mapInArrow(counted, "slice int, cells binary, counts binary")
     slices = slices.groupBy("slice").applyInArrow(summed, "slice int, counts binary")
     sketch = np.zeros((SLICES, width), np.uint8)
     for at, counts in slices.repartition(FETCHES).toLocalIterator():  # a fixed number of rows of fixed size
