@@ -86,24 +86,26 @@ def first_matching_anchor(pages: DataFrame, companies: DataFrame) -> DataFrame:
     columns are kept). The wanted path is ``detail_path + isin``, so an href
     contains it exactly when some occurrence of ``detail_path`` in the href
     is followed by the ISIN. Each anchor therefore proposes, as candidate
-    ISINs, every prefix of the text after each occurrence -- at most the
-    href's length -- and an equi-join on ``(page_id, isin)`` finds the
+    ISINs, every prefix of the text after each occurrence -- at most as long
+    as the page's longest ISIN -- and an equi-join on ``(page_id, isin)`` finds the
     matches without pairing every anchor with every company of the page.
     """
-    links = page_elements(pages, "anchors", ["page_id", "detail_path"])
+    wanted = companies.select("page_id", "isin").distinct()
+    longest = wanted.groupBy("page_id").agg(F.max(F.length("isin")).alias("longest"))
+    links = page_elements(pages, "anchors", ["page_id", "detail_path"]).join(longest, "page_id")
     quoted = F.concat(F.lit("\\Q"), F.col("detail_path"), F.lit("\\E"))
-    tails = F.slice(F.split(F.col("href"), quoted, -1), 2, 1_000_000)
+    parts = F.split(F.col("href"), quoted, -1)
+    tails = F.slice(parts, F.lit(2), F.size(parts))
     candidates = links.where(F.col("detail_path").isNotNull() & F.col("href").contains(F.col("detail_path"))).select(
-        "page_id", "seq", "href", F.explode(tails).alias("tail")
+        "page_id", "seq", "href", "longest", F.explode(tails).alias("tail")
     ).select(
         "page_id",
         "seq",
         "href",
         F.explode(
-            F.transform(F.sequence(F.lit(0), F.length("tail")), lambda k: F.substring(F.col("tail"), 1, k))
+            F.transform(F.sequence(F.lit(0), F.least(F.length("tail"), F.col("longest"))), lambda k: F.substring(F.col("tail"), 1, k))
         ).alias("isin"),
     )
-    wanted = companies.select("page_id", "isin").distinct()
     first = (
         candidates.join(wanted, ["page_id", "isin"], "left_semi")
         .groupBy("page_id", "isin")

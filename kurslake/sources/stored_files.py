@@ -61,11 +61,7 @@ def under(folder: str, suffix: str) -> Column:
 
 def header_only(content: Column) -> Column:
     """True when no non-empty line follows the first line of the file."""
-    lines = F.split(content, "\n")
-    later = F.filter(
-        lines, lambda x, i: (i > 0) & (F.regexp_replace(x, "\r$", "") != F.lit(""))
-    )
-    return F.size(later) == 0
+    return ~content.rlike(r"\n\r*[^\r\n]")
 
 
 def file_lines(files: DataFrame, symbol: Column) -> DataFrame:
