@@ -12,7 +12,9 @@ Kinds and their rules, leftmost and non-overlapping per kind:
 * ``card``: 13 to 19 digits with single blanks or hyphens, passing the Luhn check;
 * ``phone``: a plus sign and 9 to 15 digits with the usual separators;
 * ``url``: a scheme and everything up to white space, a quote or an angle bracket;
-* ``account``: the identifier (6 characters or more, with a digit) that follows a cue.
+* ``account``: the identifier that follows a cue in any case, and words such as ``number``
+  behind it: 6 characters or more with a digit, an IBAN in groups whose check digits are
+  right, or groups of digits, 8 in all or more.
 
 A candidate that fails its check is dropped whole and not searched again. Null texts
 are empty. Positions count code points, the end is exclusive.
@@ -21,6 +23,7 @@ are empty. Positions count code points, the end is exclusive.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -36,12 +39,16 @@ LABEL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ012345678
 LOCAL = LABEL | frozenset("._%+")
 PHONE = DIGITS | frozenset(" ().-")
 URL_END = frozenset(" \t\n\r\v\f\"'<>")
-CUES = ("iban", "account", "passport", "ssn", "token", "secret", "password", "api_key", "apikey", "user id", "customer id")
+CUES = ("iban", "account", "passport", "ssn", "token", "secret", "password", "api_key", "apikey", "user id", "user_id", "customer id", "customer_id")
+# What may stand between a cue and its identifier.
+AFTER_CUE = re.compile(r"""(?:[ :=#"'_-]*(?:number|num|no|nr|id|code|is)(?:\.|(?![a-z0-9])))*(?:[ :=#"']+|(?<=\.))""", re.IGNORECASE)
+IBAN = re.compile("[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}|[a-z]{2}[0-9]{2}(?: ?[a-z0-9]){11,30}")
+DIGIT_GROUPS = re.compile("[0-9]{2,}(?: [0-9]{2,})+")
 
 
 @lru_cache(maxsize=1)
 def anchors():
-    """The automaton; each anchor carries its kind and its length."""
+    """The automaton for texts in lower case; each anchor carries its kind and its length."""
     import ahocorasick
 
     found = ahocorasick.Automaton()
@@ -49,8 +56,7 @@ def anchors():
     for d in "0123456789":
         words |= {f".{d}": "ip", f"+{d}": "phone"}
         words |= {f"{d}{gap}{e}": "card" for gap in ("", " ", "-") for e in "0123456789"}
-    for cue in CUES:
-        words |= {cue: "account", cue.upper(): "account", cue.capitalize(): "account"}
+    words |= dict.fromkeys(CUES, "account")
     for word, kind in words.items():
         found.add_word(word, (kind, len(word)))
     found.make_automaton()
@@ -127,12 +133,31 @@ def url_at(text: str, colon: int, floor: int) -> tuple[int, int, bool] | None:
     return (start, end, True) if start < colon and end > colon + 3 else None
 
 
+def iban_end(text: str, start: int) -> int | None:
+    """End of the longest IBAN from ``start`` on, with or without blanks, whose check digits are right."""
+    found = IBAN.match(text, start)
+    for end in range(found.end() if found else start, start, -1):
+        if text[end : end + 1].isalnum():
+            continue
+        code = text[start:end].replace(" ", "")
+        if len(code) < 15:
+            break
+        if int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1:
+            return end
+    return None
+
+
 def account_at(text: str, cue_end: int, floor: int) -> tuple[int, int, bool] | None:
-    start = _run(text, cue_end, frozenset(" :=#\"'"))
-    end = _run(text, start, LABEL)
-    if start == cue_end or end - start < 6:
+    if not (between := AFTER_CUE.match(text, cue_end)):
         return None
-    return start, end, any(c in DIGITS for c in text[start:end])
+    start = between.end()
+    if end := iban_end(text, start):
+        return start, end, True
+    end = _run(text, start, LABEL)
+    if end - start >= 6:
+        return start, end, any(c in DIGITS for c in text[start:end])
+    groups = DIGIT_GROUPS.match(text, start)
+    return (start, groups.end(), True) if groups and sum(c in DIGITS for c in groups[0]) >= 8 else None
 
 
 PARSERS = {"email": email_at, "ip": ip_at, "card": card_at, "phone": phone_at, "url": url_at, "account": account_at}
@@ -142,7 +167,8 @@ def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     """Spans of every kind, each list in order."""
     spans: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     passed = dict.fromkeys(KINDS, 0)  # text up to here belongs to an earlier candidate
-    for last, (kind, size) in anchors().iter(text):
+    # Lower case keeps every position, but for the one letter that would become two.
+    for last, (kind, size) in anchors().iter(text.replace("İ", "I").lower()):
         at = last + 1 if kind == "account" else last - size + 1
         if at < passed[kind]:
             continue

@@ -40,6 +40,25 @@ def test_cues_and_schemes_add_spans():
     assert [text[a:b] for a, b in found["account"]] == ["1eb9c654e721b4f8", "DE02120300000000202051"]
 
 
+def test_identifiers_in_their_common_forms():
+    # Made up for the test, but for the IBANs, which are the usual specimens.
+    for text, expected in {
+        "IBAN DE89 3704 0044 0532 0130 00 and more": "IBAN <account> and more",
+        "iban: GB82 WEST 1234 5698 7654 32, BIC": "iban: <account>, BIC",
+        "IBAN AT61 1904 3002 3457 3201 BANK": "IBAN <account> BANK",
+        "account number: 12345678": "account number: <account>",
+        'account_number="12345678"': 'account_number="<account>"',
+        "Passport No. C01X00T47": "Passport No. <account>",
+        "passport no.C01X00T47.": "passport no.<account>.",
+        "İ: User ID ab12345, Customer ID: 7654321": "İ: User ID <account>, Customer ID: <account>",
+        "aCCount 1234 5678 9012 is": "aCCount <account> is",
+        "SSN 123 45 6789": "SSN <account>",
+    }.items():
+        assert mask(text) == expected
+    for text in ("IBAN DE88 3704 is short", "account number unknown", "an account of 12 34 people", "accounting 1234567", "account no", "token"):
+        assert mask(text) == text
+
+
 def test_masking_merges_overlaps():
     assert mask("write to me@example.org now") == "write to <email> now"
     assert mask("https://me@example.org/x y") == "<url> y"
