@@ -11,6 +11,10 @@ bucket of the suffix behind it, which doubles the length that a bucket stands fo
 reuses the buckets just found. Suffixes alone in their bucket drop out. After two
 refinements a bucket holds equal windows.
 
+A key with more contexts than one task should hold is not gathered. Its runs are cut again
+by longer and longer shared strings, until each key is unique, has one context, or stands
+for a whole window. Only hashes meet by key there, so no key has to fit into a task.
+
 Every occurrence counts, also in the same document and overlapping itself. Matches never
 cross documents and are judged on the input. Null texts are empty. Rows that share an id
 count as one document; rows without an id lose nothing.
@@ -22,7 +26,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kurslake.functions.joins import small_side
@@ -33,6 +38,7 @@ from kurslake.session import save_once
 
 RUNS_PER_TASK = 2000
 RUN_SCHEMA = "key long, context long, doc_id long, first long, last long"
+SHORTER_SCHEMA = f"{RUN_SCHEMA}, begin long, alone boolean"
 
 
 def byte_runs(documents: DataFrame, length: int) -> DataFrame:
@@ -80,10 +86,14 @@ def repeated_windows(contents: list[bytes], length: int) -> list[np.ndarray]:
     return np.split(repeated, np.cumsum(counts)[:-1])
 
 
-def edge_spans(edges: DataFrame, documents: DataFrame, length: int) -> DataFrame:
-    """Repeated spans of the runs in ``edges`` that are ``alone`` in their context."""
+def span_of(length: int) -> Column:
+    """The bytes that the windows from ``first`` to ``last`` cover."""
+    return (F.shiftleft("first", LENGTH_BITS) + F.col("last") - F.col("first") + length).alias("span")
+
+
+def with_contents(edges: DataFrame, documents: DataFrame, length: int) -> DataFrame:
+    """The runs in ``edges`` with the bytes that their windows cover."""
     asked = save_once(edges.groupBy("doc_id").agg(F.collect_list(F.struct("key", "first", "last", "alone")).alias("asked")))
-    tasks = max(1, -(-edges.count() // RUNS_PER_TASK))
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -93,6 +103,15 @@ def edge_spans(edges: DataFrame, documents: DataFrame, length: int) -> DataFrame
                     run |= {"doc_id": doc_id, "content": data[run["first"] : run["last"] + length]}
                 yield pa.RecordBatch.from_pylist(runs, schema)
 
+    schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int64()), ("alone", pa.bool_()), ("content", pa.binary())])
+    texts = documents.join(small_side(asked), "doc_id")
+    return texts.mapInArrow(contents, "key long, doc_id long, first long, alone boolean, content binary")
+
+
+def gathered_spans(edges: DataFrame, documents: DataFrame, length: int) -> DataFrame:
+    """Repeated spans of the runs in ``edges`` that are ``alone`` in their context, each key in one task."""
+    tasks = max(1, -(-edges.count() // RUNS_PER_TASK))
+
     def decided(group: pa.Table) -> pa.Table:
         alone, first, ids = (group.column(k).to_numpy() for k in ("alone", "first", "doc_id"))
         spans, owners = [], []
@@ -105,14 +124,58 @@ def edge_spans(edges: DataFrame, documents: DataFrame, length: int) -> DataFrame
         none = np.zeros(0, np.int64)
         return pa.table({"doc_id": np.concatenate([none, *owners]), "span": np.concatenate([none, *spans])})
 
-    schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int64()), ("alone", pa.bool_()), ("content", pa.binary())])
-    texts = documents.join(small_side(asked), "doc_id")
-    texts = texts.mapInArrow(contents, "key long, doc_id long, first long, alone boolean, content binary")
-    return texts.groupBy(F.pmod(F.xxhash64("key"), F.lit(tasks)).alias("task")).applyInArrow(
+    return with_contents(edges, documents, length).groupBy(F.pmod(F.xxhash64("key"), F.lit(tasks)).alias("task")).applyInArrow(
         lambda group: decided(group), "doc_id long, span long"
     )
 
 
+def shorter_runs(pieces: DataFrame, length: int, gram: int) -> DataFrame:
+    """The windows of ``pieces`` in runs that share ``gram`` bytes; ``begin`` tells the piece."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, "content"):
+            contents = block.column("content")
+            flat = np.frombuffer(b"".join(contents.to_pylist()), np.uint8)
+            offsets = np.append(0, np.cumsum(pc.binary_length(contents).to_numpy(), dtype=np.int64))
+            runs = window_runs(flat, same_row_windows(offsets, len(flat), length), length, gram)
+            row = np.searchsorted(offsets, runs.first, side="right") - 1
+            ids, begin, alone = (block.column(k).to_numpy(zero_copy_only=False)[row] for k in ("doc_id", "begin", "alone"))
+            shift = begin - offsets[row]
+            columns = [runs.key, runs.context, ids, runs.first + shift, runs.last + shift, begin, alone]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "context", "doc_id", "first", "last", "begin", "alone"])
+
+    return pieces.mapInArrow(found, SHORTER_SCHEMA)
+
+
+def crowded_spans(edges: DataFrame, documents: DataFrame, length: int) -> DataFrame:
+    """Like ``gathered_spans``, for keys with any number of contexts."""
+    pieces = save_once(with_contents(edges, documents, length).select("doc_id", F.col("first").alias("begin"), "alone", "content"))
+    spans = pieces.select("doc_id", F.col("begin").alias("span")).limit(0)
+    gram = length // 2
+    while gram < length and not pieces.isEmpty():
+        gram = (gram + length + 1) // 2
+        runs = save_once(shorter_runs(pieces, length, gram))
+        one = F.min(F.struct("doc_id", "first", "last", "begin", "alone")).alias("one")
+        contexts = save_once(runs.groupBy("key", "context").agg(F.count("*").alias("times"), one))
+        again = runs.where("alone").join(contexts.where("times > 1").select("key", "context"), ["key", "context"])
+        spans = spans.unionAll(again.select("doc_id", span_of(length)))
+        alone = (F.col("times") == 1) & F.col("one.alone")
+        open_keys = save_once(contexts.groupBy("key").agg(F.count("*").alias("contexts"), F.max(alone).alias("asks")).where("contexts > 1 and asks").select("key"))
+        left = contexts.join(small_side(open_keys), "key").select("one.doc_id", "one.begin", "one.first", "one.last", alone.alias("alone"))
+        content = F.substring("content", F.col("first") - F.col("begin") + 1, F.col("last") - F.col("first") + length)
+        pieces = save_once(left.join(pieces.drop("alone"), ["doc_id", "begin"]).select("doc_id", F.col("first").alias("begin"), "alone", content.alias("content")))
+    return spans
+
+
+def edge_spans(edges: DataFrame, documents: DataFrame, length: int) -> DataFrame:
+    """Repeated spans of the runs in ``edges`` that are ``alone`` in their context."""
+    crowded = save_once(edges.groupBy("key").count().where(F.col("count") > RUNS_PER_TASK).select("key"))
+    if crowded.isEmpty():
+        return gathered_spans(edges, documents, length)
+    few, many = (edges.join(small_side(crowded), "key", how) for how in ("left_anti", "left_semi"))
+    return gathered_spans(few, documents, length).unionAll(crowded_spans(many, documents, length))
+
+
 def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     """Spans of bytes (``doc_id``, ``span``) covered by strings of ``length`` bytes that occur again."""
     documents = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
@@ -123,7 +186,7 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     contexts = varied.groupBy("key", "context").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "first", "last")).alias("one"))
     contexts = save_once(contexts)
     edges = contexts.select("key", "one.*", (F.col("times") == 1).alias("alone"))
-    span = (F.shiftleft("first", LENGTH_BITS) + F.col("last") - F.col("first") + length).alias("span")
+    span = span_of(length)
     again = varied.join(contexts.where("times > 1").select("key", "context"), ["key", "context"])
     whole = runs.where("not varied").select("doc_id", span).unionAll(again.select("doc_id", span))
     return whole.unionAll(edge_spans(edges, documents, length))

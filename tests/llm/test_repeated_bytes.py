@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 
+from kurslake.llm import repeated_bytes
 from kurslake.llm.repeated_bytes import remove_repeated_bytes, repeated_windows
 
 
@@ -43,6 +44,23 @@ def test_removal_equals_brute_force(spark):
             assert (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == expected[r.doc_id], r.doc_id
 
 
+def test_a_notice_with_many_surroundings_does_not_meet_in_one_task(spark, monkeypatch):
+    def bounded(contents, length):
+        assert len(contents) < 300
+        return repeated_windows(contents, length)
+
+    monkeypatch.setattr(repeated_bytes, "repeated_windows", bounded)
+    monkeypatch.setattr(repeated_bytes, "RUNS_PER_TASK", 50)
+    rng = np.random.default_rng(5)
+    some = lambda n: "".join(rng.choice(list("abcdeé"), n))
+    notices = [some(n) for n in (20, 33, 60)]
+    rows = [(i, some(int(rng.integers(0, 50))) + notices[i % 3] + some(int(rng.integers(0, 50)))) for i in range(1500)]
+    expected = brute_force(rows, 40)
+    assert sum(n > 0 for _, n, _, _ in expected.values()) > 600
+    for r in remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), 40).collect():
+        assert (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == expected[r.doc_id], r.doc_id
+
+
 def test_empty_table_and_rows_without_id(spark):
     documents = spark.createDataFrame([(None, "x" * 90), (1, "y")], "doc_id long, text string")
     assert sorted(r.n_removed for r in remove_repeated_bytes(documents, 40).collect()) == [0, 0]
