@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kurslake.llm import labelled, packing, pii, piece_encoding, quality, toxicity
+from kurslake.llm import labelled, packing, pii, piece_encoding, quality, token_alignment, toxicity
 from kurslake.llm.near_duplicates import near_duplicate_groups
 from kurslake.llm.neighbours import nearest_neighbours
 from kurslake.llm.repeated_bytes import remove_repeated_bytes
@@ -85,3 +85,11 @@ def duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of vectors with equal labels and a cosine of 0.98 or more; the smallest id of each is kept."""
     groups = near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), least=0.98)
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups and links between the byte tokens and the pieces of every document, with corpus-wide counts of linked ids."""
+    paths = packing.default_ranks_path(), piece_encoding.default_model_path()
+    aligned = token_alignment.align_documents(read_table(spark, tables_dir, "documents"), *paths)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"), *paths)
