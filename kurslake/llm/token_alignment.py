@@ -19,6 +19,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -116,7 +117,7 @@ def align(texts: list[str | None], first: ByteTokenizer, second: PieceTokenizer)
     for tokenizer, side in zip((first, second), sides):
         side = [ids if good else [] for ids, good in zip(side, sound)]
         counts.append(np.fromiter(map(len, side), np.int64, len(side)))
-        flat.append(np.fromiter((i for ids in side for i in ids), np.int64, counts[-1].sum()))
+        flat.append(np.fromiter(chain.from_iterable(side), np.int64, counts[-1].sum()))
         ends.append(np.cumsum(tokenizer.vocabulary.sizes[flat[-1]]))
     n_first = len(flat[0])
     ids, end = np.concatenate(flat), np.concatenate(ends)
