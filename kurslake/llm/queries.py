@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kurslake.llm import labelled, packing, pii, piece_encoding, quality, token_alignment, toxicity
+from kurslake.llm.language_model import fit_language_model, score_texts
 from kurslake.llm.near_duplicates import near_duplicate_groups
 from kurslake.llm.neighbours import nearest_neighbours
 from kurslake.llm.repeated_bytes import remove_repeated_bytes
@@ -93,3 +94,13 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     aligned = token_alignment.align_documents(read_table(spark, tables_dir, "documents"), *paths)
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     return token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"), *paths)
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model learned from four fifths of them, beside that of independent words."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = labelled.is_held_out(5, 1)
+    model = fit_language_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
