@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kurslake.operators import charts, histories
+from kurslake.operators import charts, histories, returns
 from kurslake.sources.stored_files import dividend_rows, price_bars
 from kurslake.sources.tables import read_table
 
@@ -24,3 +24,20 @@ def dividend_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dividends of each year over its mean close, from stored bars and dividends."""
     files = read_table(spark, tables_dir, "stock_files")
     return histories.dividend_yield(price_bars(files), dividend_rows(files))
+
+
+def adjusted_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored closes reduced by later dividends, so that returns over time include them."""
+    files = read_table(spark, tables_dir, "stock_files")
+    return returns.adjusted_closes(price_bars(files), dividend_rows(files))
+
+
+def exchange_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equally weighted daily index of every registered exchange, from the stored histories."""
+    bars = price_bars(read_table(spark, tables_dir, "stock_files"))
+    return returns.exchange_index(bars, read_table(spark, tables_dir, "exchanges"))
+
+
+def backtest_ranking(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Whether holding the ``k`` companies ranked first would have beaten holding all, month by month."""
+    return returns.backtest_ranking(price_bars(read_table(spark, tables_dir, "stock_files")), k)
