@@ -1,64 +1,85 @@
 """Column expressions that validate and convert the text of stored files.
 
-All checks are regular expressions evaluated by the JVM, so that parsing
-stays inside whole-stage code generation and a malformed value marks its line
-as bad instead of failing the job (ANSI casts raise on bad input).
+A line is checked as a whole by one regular expression of the JVM and split once, so that
+parsing stays inside whole-stage code generation and a malformed value marks its line as
+bad instead of failing the job (ANSI casts raise on bad input).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import re
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An optionally signed run of digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER = r"[+-]?[0-9]+"
 # A decimal number: digits with an optional fraction, or a bare fraction,
 # with an optional exponent. No NaN or infinity.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # A whole number, possibly spelled with a zero fraction ("291.0").
-WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
+WHOLE = r"[+-]?[0-9]+(?:\.0*)?"
 # Calendar date as yyyy-MM-dd.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-
-
-def field(parts: Column, i: int) -> Column:
-    """The i-th (0-based) element of a split line, null when absent."""
-    return F.get(parts, i)
+ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def is_integer(c: Column) -> Column:
-    """An integer that fits into 64 bits."""
-    return c.rlike(INTEGER_PATTERN) & c.try_cast("bigint").isNotNull()
+def optional(pattern: str) -> str:
+    """The pattern or nothing; an empty field is a null."""
+    return f"(?:{pattern})?"
 
 
-def is_decimal(c: Column) -> Column:
-    return c.rlike(DECIMAL_PATTERN)
+def _integer(text: Column) -> Column:
+    """Integer or whole-number text ("291", "291.0") to bigint, null beyond 64 bits."""
+    return F.substring_index(text, ".", 1).try_cast("bigint")
 
 
-def is_whole(c: Column) -> Column:
-    """A whole number that fits into 64 bits."""
-    return c.rlike(WHOLE_PATTERN) & F.regexp_extract(c, r"^([+-]?[0-9]+)", 1).try_cast("bigint").isNotNull()
+_CONVERT = {
+    "bigint": _integer,
+    "double": lambda text: text.try_cast("double"),
+    "date": lambda text: F.try_to_date(text, "yyyy-MM-dd"),
+}
 
 
-def empty_or(c: Column, check) -> Column:
-    """True when ``c`` is the empty string or passes ``check``."""
-    return (c == F.lit("")) | check(c)
+class LineFormat(NamedTuple):
+    """Fields of a separated line: name, pattern and type of each."""
 
+    separator: str
+    fields: tuple[tuple[str, str, str], ...]
 
-def to_long(c: Column) -> Column:
-    """Integer text to bigint (validated beforehand)."""
-    return c.try_cast("bigint")
+    def good(self) -> Column:
+        """Whether the column ``text`` is a line of this format, with numbers that fit into 64 bits and real dates."""
+        pattern = re.escape(self.separator).join(pattern for _, pattern, _ in self.fields)
+        matches = F.col("text").rlike(rf"\A{pattern}\z")
+        parts = F.split("text", self.separator, -1)
+        fits = F.lit(True)
+        for at, (_, _, kind) in enumerate(self.fields):
+            if kind == "bigint":
+                fits &= (F.get(parts, at) == "") | _CONVERT[kind](F.get(parts, at)).isNotNull()
+        # Only runs of 19 digits and more can be too long.
+        good = matches & (~F.col("text").rlike("[0-9]{19}") | fits)
+        for at, (_, _, kind) in enumerate(self.fields):
+            if kind == "date":
+                good &= _CONVERT[kind](F.get(parts, at)).isNotNull()
+        return good
 
+    def _typed(self) -> list[Column]:
+        return [_CONVERT[kind](F.get("_parts", at)).alias(name) for at, (name, _, kind) in enumerate(self.fields)]
 
-def to_double_or_null(c: Column) -> Column:
-    """Decimal text to double; the empty string becomes null."""
-    return F.when(c != F.lit(""), c.cast("double"))
+    def parsed(self, lines: DataFrame) -> DataFrame:
+        """``symbol`` and the typed fields of all good lines."""
+        split = lines.where(self.good()).select("symbol", F.split("text", self.separator, -1).alias("_parts"))
+        return split.select("symbol", *self._typed())
 
+    def classified(self, lines: DataFrame) -> DataFrame:
+        """Every line (``path``, ``symbol``, ``line_no``, ``text``) with ``good`` and its typed fields, null in bad lines."""
+        checked = lines.select("path", "symbol", "line_no", "text", F.coalesce(self.good(), F.lit(False)).alias("good"))
+        parts = F.when(F.col("good"), F.split("text", self.separator, -1)).alias("_parts")
+        return checked.select("*", parts).select("path", "symbol", "line_no", "text", "good", *self._typed())
 
-def whole_to_long_or_null(c: Column) -> Column:
-    """Whole-number text ("291", "291.0") to bigint; empty becomes null."""
-    digits = F.regexp_extract(c, r"^([+-]?[0-9]+)", 1)
-    return F.when(c != F.lit(""), digits.try_cast("bigint"))
+    def rejected(self, lines: DataFrame) -> DataFrame:
+        """The lines that are not good, with their file and number."""
+        return lines.where(~F.coalesce(self.good(), F.lit(False))).select("path", "line_no", "text")
 
 
 def strip_unicode_space(c: Column) -> Column:

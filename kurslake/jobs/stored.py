@@ -355,12 +355,11 @@ def dividends_without_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
         "left_anti",
     )
     counts = (
-        SF.classify_dividend_lines(files.join(orphans.select("path"), "path", "left_semi"))
-        .where("good")
-        .groupBy("path")
+        SF.dividend_rows(files.join(orphans.select("path"), "path", "left_semi"))
+        .groupBy("symbol")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return orphans.join(counts, "path", "left").select(
+    return orphans.join(counts, "symbol", "left").select(
         "symbol", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_dividends")
     )
 

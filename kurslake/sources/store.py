@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from kurslake.functions.sequence import numbered
-from kurslake.sources.stored_files import classify_dividend_text, classify_price_text
+from kurslake.sources.stored_files import DIVIDEND_LINE, PRICE_LINE, without_return
 
 PRICE_VALUES = ["timestamp", "high", "low", "open", "close", "volume"]
 DIVIDEND_VALUES = ["timestamp", "amount"]
@@ -162,7 +162,7 @@ def _read_text(spark: SparkSession, root: str, kind: str) -> DataFrame:
         "path",
         "symbol",
         (F.col("pos") + 1).alias("line_no"),
-        F.regexp_replace("raw", "\r$", "").alias("text"),
+        without_return(F.col("raw")).alias("text"),
     ).where((F.col("line_no") > 1) & (F.col("text") != F.lit("")))
 
 
@@ -173,8 +173,7 @@ def read_prices(spark: SparkSession, root: str, fmt: str = "csv") -> DataFrame:
     """
     _check_format(fmt)
     if fmt == "csv":
-        lines = classify_price_text(_read_text(spark, root, "price"))
-        return lines.where("good").select("symbol", "row_index", *PRICE_VALUES)
+        return PRICE_LINE.parsed(_read_text(spark, root, "price"))
     schema = (
         "row_index bigint, timestamp bigint, high double, low double, open double, "
         "close double, volume bigint, kind string, symbol string"
@@ -189,8 +188,7 @@ def read_dividends(spark: SparkSession, root: str, fmt: str = "csv") -> DataFram
     """Dividends of the store: symbol, row_index, timestamp, amount."""
     _check_format(fmt)
     if fmt == "csv":
-        lines = classify_dividend_text(_read_text(spark, root, "dividend"))
-        return lines.where("good").select("symbol", "row_index", *DIVIDEND_VALUES)
+        return DIVIDEND_LINE.parsed(_read_text(spark, root, "dividend"))
     schema = "row_index bigint, timestamp bigint, amount double, kind string, symbol string"
     rows = spark.read.schema(schema).option("basePath", root).parquet(root)
     return rows.where((F.col("kind") == "dividend") & F.col("row_index").isNotNull()).select(

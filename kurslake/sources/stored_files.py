@@ -4,7 +4,7 @@ The files arrive as rows of a ``path, modified_at, length, content`` table
 (one row per file, the whole text in ``content``), as a file-listing job or a
 ``binaryFile``/``wholetext`` read would produce them. Splitting into lines is a
 narrow ``posexplode`` of each file, so the work is spread by file and never
-passes through one task; lines are validated with JVM regular expressions and
+passes through one task; each line is checked by one regular expression, and
 bad ones are set aside with their path, line number and text.
 
 Layout of the stored folder:
@@ -23,11 +23,39 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kurslake.functions import parsing as P
+from kurslake.functions.parsing import DECIMAL, INTEGER, ISO_DATE, WHOLE, LineFormat, optional
 
 STOCKS_DIR = "/data/stocks/"
 EXPORTS_DIR = "/data/exports/"
 
+PRICE_LINE = LineFormat(
+    ";",
+    (
+        ("row_index", INTEGER, "bigint"),
+        ("timestamp", INTEGER, "bigint"),
+        ("high", optional(DECIMAL), "double"),
+        ("low", optional(DECIMAL), "double"),
+        ("open", optional(DECIMAL), "double"),
+        ("close", optional(DECIMAL), "double"),
+        ("volume", optional(WHOLE), "bigint"),
+    ),
+)
+DIVIDEND_LINE = LineFormat(
+    ";", (("row_index", INTEGER, "bigint"), ("timestamp", INTEGER, "bigint"), ("amount", DECIMAL, "double"))
+)
+EXPORT_LINE = LineFormat(
+    ",",
+    (
+        ("date", ISO_DATE, "date"),
+        ("open", DECIMAL, "double"),
+        ("high", DECIMAL, "double"),
+        ("low", DECIMAL, "double"),
+        ("close", DECIMAL, "double"),
+        ("adj_close", DECIMAL, "double"),
+        ("volume", WHOLE, "bigint"),
+    ),
+)
+
 
 def _name_pattern(folder: str, suffix: str) -> str:
     """Regex matching ``<folder><name><suffix>`` with the name in group 1."""
@@ -64,6 +92,11 @@ def header_only(content: Column) -> Column:
     return ~content.rlike(r"\n\r*[^\r\n]")
 
 
+def without_return(line: Column) -> Column:
+    """The line without one trailing carriage return."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def file_lines(files: DataFrame, symbol: Column) -> DataFrame:
     """Data lines of each file: ``path, symbol, line_no, text``.
 
@@ -79,182 +112,73 @@ def file_lines(files: DataFrame, symbol: Column) -> DataFrame:
         "path",
         "symbol",
         (F.col("pos") + 1).alias("line_no"),
-        F.regexp_replace("raw", "\r$", "").alias("text"),
+        without_return(F.col("raw")).alias("text"),
     ).where((F.col("line_no") > 1) & (F.col("text") != F.lit("")))
 
 
-# ---------------------------------------------------------------- price files
+# ------------------------------------------------------------ prices, dividends
 
 
-def classify_price_lines(files: DataFrame, stocks_dir: str = STOCKS_DIR) -> DataFrame:
-    """Every data line of every stored price file, typed and flagged ``good``.
-
-    A good line has exactly 7 ';' fields: integer index and timestamp; high,
-    low, open and close empty or decimal; volume empty or a whole number.
-    """
+def price_lines(files: DataFrame, stocks_dir: str = STOCKS_DIR) -> DataFrame:
+    """Data lines of every stored price file."""
     symbol = price_path_symbol(F.col("path"), stocks_dir)
-    wanted = files.where(under(stocks_dir, ".csv") & symbol.isNotNull())
-    return classify_price_text(file_lines(wanted, symbol))
-
-
-def classify_price_text(lines: DataFrame) -> DataFrame:
-    """Type and flag price lines given as ``path, symbol, line_no, text``."""
-    parts = F.split("text", ";", -1)
-    f = [P.field(parts, i) for i in range(7)]
-    good = (
-        (F.size(parts) == 7)
-        & P.is_integer(f[0])
-        & P.is_integer(f[1])
-        & P.empty_or(f[2], P.is_decimal)
-        & P.empty_or(f[3], P.is_decimal)
-        & P.empty_or(f[4], P.is_decimal)
-        & P.empty_or(f[5], P.is_decimal)
-        & P.empty_or(f[6], P.is_whole)
-    )
-    typed = lines.select(
-        "path",
-        "symbol",
-        "line_no",
-        "text",
-        F.coalesce(good, F.lit(False)).alias("good"),
-        parts.alias("_parts"),
-    )
-    g = F.col("good")
-    p = [P.field(F.col("_parts"), i) for i in range(7)]
-    return typed.select(
-        "path",
-        "symbol",
-        "line_no",
-        "text",
-        "good",
-        F.when(g, P.to_long(p[0])).alias("row_index"),
-        F.when(g, P.to_long(p[1])).alias("timestamp"),
-        F.when(g, P.to_double_or_null(p[2])).alias("high"),
-        F.when(g, P.to_double_or_null(p[3])).alias("low"),
-        F.when(g, P.to_double_or_null(p[4])).alias("open"),
-        F.when(g, P.to_double_or_null(p[5])).alias("close"),
-        F.when(g, P.whole_to_long_or_null(p[6])).alias("volume"),
-    )
-
-
-PRICE_BAR_COLUMNS = ["symbol", "row_index", "timestamp", "high", "low", "open", "close", "volume"]
+    return file_lines(files.where(under(stocks_dir, ".csv") & symbol.isNotNull()), symbol)
 
 
 def price_bars(files: DataFrame, stocks_dir: str = STOCKS_DIR) -> DataFrame:
     """Good lines of every stored price file as typed bars.
 
-    Columns: symbol, row_index, timestamp, high, low, open, close, volume.
+    A good line has exactly 7 ';' fields: integer index and timestamp; high,
+    low, open and close empty or decimal; volume empty or a whole number.
     """
-    return classify_price_lines(files, stocks_dir).where("good").select(*PRICE_BAR_COLUMNS)
+    return PRICE_LINE.parsed(price_lines(files, stocks_dir))
 
 
 def price_rejects(files: DataFrame, stocks_dir: str = STOCKS_DIR) -> DataFrame:
     """Lines of stored price files that do not parse: path, line_no, text."""
-    return classify_price_lines(files, stocks_dir).where(~F.col("good")).select(
-        "path", "line_no", "text"
-    )
+    return PRICE_LINE.rejected(price_lines(files, stocks_dir))
 
 
-# ------------------------------------------------------------- dividend files
+def dividend_lines(files: DataFrame, stocks_dir: str = STOCKS_DIR) -> DataFrame:
+    """Data lines of every stored dividend file."""
+    symbol = dividend_path_symbol(F.col("path"), stocks_dir)
+    return file_lines(files.where(under(stocks_dir, ".div.csv") & symbol.isNotNull()), symbol)
 
 
-def classify_dividend_lines(files: DataFrame, stocks_dir: str = STOCKS_DIR) -> DataFrame:
-    """Every data line of every stored dividend file, typed and flagged ``good``.
+def dividend_rows(files: DataFrame, stocks_dir: str = STOCKS_DIR) -> DataFrame:
+    """Good lines of every stored dividend file: symbol, row_index, timestamp, amount.
 
     A good line has exactly 3 ';' fields: integer index, integer timestamp and
     a non-empty decimal amount.
     """
-    symbol = dividend_path_symbol(F.col("path"), stocks_dir)
-    wanted = files.where(under(stocks_dir, ".div.csv") & symbol.isNotNull())
-    return classify_dividend_text(file_lines(wanted, symbol))
-
-
-def classify_dividend_text(lines: DataFrame) -> DataFrame:
-    """Type and flag dividend lines given as ``path, symbol, line_no, text``."""
-    parts = F.split("text", ";", -1)
-    f = [P.field(parts, i) for i in range(3)]
-    good = (F.size(parts) == 3) & P.is_integer(f[0]) & P.is_integer(f[1]) & P.is_decimal(f[2])
-    g = F.coalesce(good, F.lit(False))
-    return lines.select(
-        "path",
-        "symbol",
-        "line_no",
-        "text",
-        g.alias("good"),
-        F.when(g, P.to_long(f[0])).alias("row_index"),
-        F.when(g, P.to_long(f[1])).alias("timestamp"),
-        F.when(g, f[2].cast("double")).alias("amount"),
-    )
-
-
-def dividend_rows(files: DataFrame, stocks_dir: str = STOCKS_DIR) -> DataFrame:
-    """Good lines of every stored dividend file: symbol, row_index, timestamp, amount."""
-    return classify_dividend_lines(files, stocks_dir).where("good").select(
-        "symbol", "row_index", "timestamp", "amount"
-    )
+    return DIVIDEND_LINE.parsed(dividend_lines(files, stocks_dir))
 
 
 def dividend_rejects(files: DataFrame, stocks_dir: str = STOCKS_DIR) -> DataFrame:
-    return classify_dividend_lines(files, stocks_dir).where(~F.col("good")).select(
-        "path", "line_no", "text"
-    )
+    return DIVIDEND_LINE.rejected(dividend_lines(files, stocks_dir))
 
 
 # --------------------------------------------------------------- export files
 
 
-def classify_export_lines(files: DataFrame, exports_dir: str = EXPORTS_DIR) -> DataFrame:
-    """Every data line of every daily export, typed and flagged ``good``.
+def export_lines(files: DataFrame, exports_dir: str = EXPORTS_DIR) -> DataFrame:
+    """Data lines of every daily export."""
+    symbol = export_path_symbol(F.col("path"), exports_dir)
+    return file_lines(files.where(under(exports_dir, ".csv") & symbol.isNotNull()), symbol)
+
+
+def export_rows(files: DataFrame, exports_dir: str = EXPORTS_DIR) -> DataFrame:
+    """Good lines of every daily export: symbol, date, open, high, low, close, adj_close, volume.
 
     A good line has exactly 7 ',' fields, matched by position to the header
     ``Date,Open,High,Low,Close,Adj Close,Volume``: an ISO date, five decimal
     numbers and a whole-number volume, none empty.
     """
-    symbol = export_path_symbol(F.col("path"), exports_dir)
-    lines = file_lines(files.where(under(exports_dir, ".csv") & symbol.isNotNull()), symbol)
-    parts = F.split("text", ",", -1)
-    f = [P.field(parts, i) for i in range(7)]
-    date = F.try_to_date(f[0], "yyyy-MM-dd")
-    good = (
-        (F.size(parts) == 7)
-        & f[0].rlike(P.ISO_DATE_PATTERN)
-        & date.isNotNull()
-        & P.is_decimal(f[1])
-        & P.is_decimal(f[2])
-        & P.is_decimal(f[3])
-        & P.is_decimal(f[4])
-        & P.is_decimal(f[5])
-        & P.is_whole(f[6])
-    )
-    g = F.coalesce(good, F.lit(False))
-    return lines.select(
-        "path",
-        "symbol",
-        "line_no",
-        "text",
-        g.alias("good"),
-        F.when(g, date).alias("date"),
-        F.when(g, f[1].cast("double")).alias("open"),
-        F.when(g, f[2].cast("double")).alias("high"),
-        F.when(g, f[3].cast("double")).alias("low"),
-        F.when(g, f[4].cast("double")).alias("close"),
-        F.when(g, f[5].cast("double")).alias("adj_close"),
-        F.when(g, P.whole_to_long_or_null(f[6])).alias("volume"),
-    )
-
-
-EXPORT_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "adj_close", "volume"]
-
-
-def export_rows(files: DataFrame, exports_dir: str = EXPORTS_DIR) -> DataFrame:
-    """Good lines of every daily export: symbol, date, open, high, low, close, adj_close, volume."""
-    return classify_export_lines(files, exports_dir).where("good").select(*EXPORT_COLUMNS)
+    return EXPORT_LINE.parsed(export_lines(files, exports_dir))
 
 
 def export_rejects(files: DataFrame, exports_dir: str = EXPORTS_DIR) -> DataFrame:
-    return classify_export_lines(files, exports_dir).where(~F.col("good")).select(
-        "path", "line_no", "text"
-    )
+    return EXPORT_LINE.rejected(export_lines(files, exports_dir))
 
 
 # ------------------------------------------------------------------- listing

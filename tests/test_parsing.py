@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from kurslake.functions.charts import decode
-from kurslake.sources.stored_files import classify_dividend_text
+from kurslake.sources.stored_files import DIVIDEND_LINE
 
 HUGE = "9" * 20
 
@@ -11,7 +11,7 @@ HUGE = "9" * 20
 def test_long_numbers_make_only_their_line_bad(spark):
     texts = ["0;1700000000;0.5", f"{HUGE};1700000000;0.5", f"1;{HUGE};0.5", "2;1700086400;0.25"]
     lines = spark.createDataFrame([("p", "A.WX", i, t) for i, t in enumerate(texts)], "path string, symbol string, line_no int, text string")
-    rows = classify_dividend_text(lines).orderBy("line_no").collect()
+    rows = DIVIDEND_LINE.classified(lines).orderBy("line_no").collect()
     assert [r.good for r in rows] == [True, False, False, True]
     assert [r.timestamp for r in rows] == [1700000000, None, None, 1700086400]
 
