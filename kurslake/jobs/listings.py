@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from kurslake.operators import instruments as I
 from kurslake.operators.pages import listing_rows, successful
-from kurslake.sources.fetch import fetch_responses, http_get
+from kurslake.session import fresh_folder
+from kurslake.sources.fetch import Ask, fetch_missing, fetch_responses, http_get, recorded_answers
 from kurslake.sources.tables import read_table
 
 # Chart request URL of the price-chart service; {symbol} and {period2} are
@@ -130,3 +131,14 @@ def fetch_chart_replies(
 ) -> DataFrame:
     """Request the chart of every resolved symbol (network job)."""
     return fetch_responses(chart_requests(spark, tables_dir, as_of), transport or http_get, concurrency)
+
+
+def fetch_queued(spark: SparkSession, tables_dir: str, saved: str | None = None, ask: Ask | None = None) -> DataFrame:
+    """Answers of all URLs of ``fetch_queue``, each asked for once.
+
+    Without ``ask``, answers come from ``recorded_replies``; pass ``fetch_responses`` for the
+    network. With ``saved``, the folder of an earlier run, only URLs without an answer there
+    are asked for; by default a new folder beside the checkpoints is used.
+    """
+    ask = ask or recorded_answers(_t(spark, tables_dir, "recorded_replies"))
+    return fetch_missing(_t(spark, tables_dir, "fetch_queue"), saved or fresh_folder(spark, "replies"), ask)

@@ -9,9 +9,6 @@ to a fresh folder inside the session's shared checkpoint folder
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +18,7 @@ from kurslake.jobs.stored import DIVIDEND_ROWS_CTE, PRICE_BARS_CTE
 from kurslake.operators.bars import union_all as union_by_position
 from kurslake.operators.charts import chart_to_prices
 from kurslake.plans import analysis, ingest
-from kurslake.session import require_checkpoint_dir, save_once
+from kurslake.session import fresh_folder, save_once
 from kurslake.sources import store
 from kurslake.sources.stored_files import STOCKS_DIR, dividend_rows, price_bars
 from kurslake.sources.tables import read_table
@@ -94,11 +91,6 @@ FROM divs
 """
 
 
-def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A new, unused folder inside the shared checkpoint folder."""
-    return os.path.join(require_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
-
-
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 

@@ -75,7 +75,26 @@ DOCUMENTS = T.StructType(
     ]
 )
 
+FETCH_QUEUE = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("queued_at", T.TimestampType()),
+    ]
+)
+
+RECORDED_REPLIES = T.StructType(
+    [
+        T.StructField("url", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
 TABLES = {
+    "fetch_queue": FETCH_QUEUE,
+    "recorded_replies": RECORDED_REPLIES,
     "exchanges": EXCHANGES,
     "listing_pages": LISTING_PAGES,
     "detail_pages": DETAIL_PAGES,

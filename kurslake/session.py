@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: adaptive execution for runtime re-planning
@@ -83,6 +86,11 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new, unused folder inside the shared checkpoint folder."""
+    return os.path.join(require_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
 def save_once(df):
     """Save ``df`` to the checkpoint folder and cut its lineage.
 

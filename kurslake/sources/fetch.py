@@ -9,6 +9,10 @@ the fetch itself.
 
 The transport is an argument: a function ``url -> (status, body, error)``.
 The default uses the standard library's HTTP client with a timeout.
+
+:func:`fetch_missing` saves answers batch by batch and asks only for URLs that have none
+saved, so a run that was stopped goes on where it ended. How it asks is an argument too:
+over the network with :func:`fetch_responses`, or offline with :func:`recorded_answers`.
 """
 
 from __future__ import annotations
@@ -22,7 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kurslake.functions.joins import small_side
+from kurslake.session import save_once
+from kurslake.sources.tables import read_saved
+
 Transport = Callable[[str], tuple]
+Ask = Callable[[DataFrame], DataFrame]  # URLs to their answers, as RESPONSES
 
 RESPONSES = T.StructType(
     [
@@ -67,3 +76,37 @@ def fetch_responses(urls: DataFrame, transport: Transport = http_get, concurrenc
 
     distinct = urls.select("url").where(F.col("url").isNotNull()).distinct()
     return distinct.repartition(concurrency).mapInPandas(run, RESPONSES)
+
+
+def recorded_answers(recorded: DataFrame) -> Ask:
+    """Answer URLs from ``recorded`` replies (as RESPONSES) instead of the network.
+
+    A URL without a recorded reply gets an error, like a host that can't be reached.
+    """
+    replies = recorded.select(*RESPONSES.names)
+
+    def ask(urls: DataFrame) -> DataFrame:
+        # Bodies stay where they are read as long as the URLs fit into a broadcast.
+        wanted = save_once(urls.select("url").distinct())
+        found = replies.join(small_side(wanted), "url", "left_semi")
+        unknown = wanted.join(replies.select("url"), "url", "left_anti")
+        nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in RESPONSES[1:3]]
+        return found.unionByName(unknown.select("url", *nothing, F.lit("no reply recorded").alias("error")))
+
+    return ask
+
+
+def fetch_missing(urls: DataFrame, saved: str, ask: Ask, batches: int = 4) -> DataFrame:
+    """One answer for every distinct non-null URL in ``urls.url``, asking only for those that ``saved`` lacks.
+
+    Every batch is added to the folder ``saved`` as Parquet when all its URLs are answered,
+    so a stopped run loses one batch at most. Failures are answers too; to ask for them
+    again, start a new folder. Answers of URLs that aren't in ``urls`` are left alone.
+    """
+    spark = urls.sparkSession
+    wanted = save_once(urls.where(F.col("url").isNotNull()).select("url").distinct())
+    missing = save_once(wanted.join(read_saved(spark, saved, RESPONSES).select("url"), "url", "left_anti"))
+    for batch in range(batches if not missing.isEmpty() else 0):
+        part = missing.where(F.pmod(F.xxhash64("url"), F.lit(batches)) == batch)
+        ask(part).select(*RESPONSES.names).write.mode("append").parquet(saved)
+    return read_saved(spark, saved, RESPONSES).join(small_side(wanted), "url", "left_semi")

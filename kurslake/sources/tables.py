@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from kurslake import schemas
 
@@ -47,3 +49,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         reader = reader.schema(schema)
     df = reader.parquet(table_path(tables_dir, name))
     return spread(df) if name in DOCUMENT_TABLES else df
+
+
+def read_saved(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """Rows that earlier runs saved in ``folder`` as Parquet; none if it doesn't exist yet."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

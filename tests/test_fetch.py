@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from kurslake.sources.fetch import fetch_responses
+import os
+
+import pytest
+
+from comparison import scale_dir
+from kurslake.jobs.listings import fetch_queued
+from kurslake.sources.fetch import fetch_missing, fetch_responses, recorded_answers
+
 
 def test_fetch_each_url_once_and_keep_failures(spark):
     # Made-up replies keyed by URL, standing in for a web server. The
@@ -29,3 +36,48 @@ def test_fetch_each_url_once_and_keep_failures(spark):
     assert got["https://ex.example.com/boom"][2].startswith("ConnectionResetError")
     assert got["https://ex.example.com/slow"] == (None, None, "timeout")
     assert len(got) == 4
+
+
+# Made-up replies keyed by URL.
+RECORDED = [("a", 200, "<html>a</html>", None), ("b", 503, None, None), ("c", None, None, "timeout"), ("z", 200, "never asked for", None)]
+
+
+def test_a_stopped_run_asks_only_for_what_is_missing(spark, scratch_dir):
+    answers = recorded_answers(spark.createDataFrame(RECORDED, "url string, status int, body string, error string"))
+    queue = spark.createDataFrame([(u, 1) for u in ["a", "b", "a", "c", "unknown", "d", None]], "url string, extra int")
+    saved, asked = os.path.join(scratch_dir, "replies"), []
+
+    def stops_after_two_batches(urls):
+        if len(asked) == 2:
+            raise InterruptedError("stopped for the test")
+        asked.append({r.url for r in urls.collect()})
+        return answers(urls)
+
+    with pytest.raises(InterruptedError):
+        fetch_missing(queue, saved, stops_after_two_batches)
+    first = set().union(*asked)
+
+    def counted(urls):
+        asked.append({r.url for r in urls.collect()})
+        return answers(urls)
+
+    got = {r.url: (r.status, r.body, r.error) for r in fetch_missing(queue, saved, counted).collect()}
+    assert sorted(url for urls in asked for url in urls) == ["a", "b", "c", "d", "unknown"]
+    assert first
+    assert got == {
+        "a": (200, "<html>a</html>", None), "b": (503, None, None), "c": (None, None, "timeout"),
+        "d": (None, None, "no reply recorded"), "unknown": (None, None, "no reply recorded"),
+    }
+    before = len(asked)
+    assert fetch_missing(queue.where("url = 'a'"), saved, counted).count() == 1
+    assert len(asked) == before
+
+
+def test_the_queue_is_answered_from_recorded_replies(spark):
+    tables = scale_dir()
+    queue, replies = (spark.read.parquet(os.path.join(tables, f"{name}.parquet")) for name in ("fetch_queue", "recorded_replies"))
+    recorded = {r.url: (r.status, r.body, r.error) for r in replies.collect()}
+    expected = {r.url: recorded.get(r.url, (None, None, "no reply recorded")) for r in queue.collect()}
+    rows = fetch_queued(spark, tables).collect()
+    assert len(rows) == len(expected)
+    assert {r.url: (r.status, r.body, r.error) for r in rows} == expected
