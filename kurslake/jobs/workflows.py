@@ -212,6 +212,15 @@ def refresh_stored_dividends(
     return merged
 
 
+def refresh_store_daily(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Refresh the price store day after day and log what changed per symbol.
+
+    ``root`` may be the store of an earlier run, which is then continued.
+    """
+    bars = price_bars(_t(spark, tables_dir, "stock_files"))
+    return ingest.refresh_daily(bars, _t(spark, tables_dir, "chart_responses"), root or fresh_folder(spark, "store"))
+
+
 # ------------------------------------------------------------------ loading
 
 

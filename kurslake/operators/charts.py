@@ -72,12 +72,14 @@ def chart_to_dividends(responses: DataFrame) -> DataFrame:
     return C.explode_dividends(usable_replies(responses), ["response_id", "symbol"])
 
 
-def latest_usable(responses: DataFrame) -> DataFrame:
+def latest_usable(responses: DataFrame, daily: bool = False) -> DataFrame:
     """Per symbol, the usable reply that counts, with its arrays.
 
     Columns: symbol, response_id, requested_at, n_bars, ts, the five measure
-    arrays and dividends.
+    arrays and dividends. With ``daily``, one reply is chosen for every UTC day
+    of ``requested_at``, named ``run_date``.
     """
+    keys = ["symbol", F.to_date("requested_at").alias("run_date")] if daily else ["symbol"]
     parsed = decoded(responses)
     payload = F.struct(
         "response_id", "requested_at", "n_bars", "ts", *C.MEASURES, "dividends"
@@ -85,8 +87,8 @@ def latest_usable(responses: DataFrame) -> DataFrame:
     # Unusable replies get a null ordering, which max_by skips; filtering
     # after the aggregation keeps the body decoded once per reply.
     order = F.when(F.col("usable"), F.struct("requested_at", "response_id"))
-    chosen = parsed.groupBy("symbol").agg(F.max_by(payload, order).alias("c"))
-    return chosen.where(F.col("c").isNotNull()).select("symbol", "c.*")
+    chosen = parsed.groupBy(*keys).agg(F.max_by(payload, order).alias("c"))
+    return chosen.where(F.col("c").isNotNull()).select(*chosen.columns[:-1], "c.*")
 
 
 def latest_bars(responses: DataFrame) -> DataFrame:
