@@ -3,11 +3,16 @@
 Every stage takes the documents its predecessor kept and returns documents with the same
 columns; the last one returns the packed pieces. Between stages the documents are written
 as Parquet to the shared checkpoint folder, so that a lost executor costs one stage at most.
+
+Null and empty texts pass every stage and are packed as a single end token. Rows that share
+an id are judged together by the duplicate stages. Other columns are kept as they are, whatever
+their names, but for ``n_chars``, which follows the text. An empty table stays empty.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,19 +27,23 @@ from kurslake.sources.tables import read_table
 TOXIC_FROM = 0.3
 
 
-def _edited(documents: DataFrame, columns: list[str]) -> DataFrame:
-    """The given columns, with the number of characters measured again."""
-    if "n_chars" in columns:
-        documents = documents.withColumn("n_chars", F.length("text").cast("long"))
-    return documents.select(columns)
+def _applied(documents: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: str = "true") -> DataFrame:
+    """Rows that ``operator`` returns and that meet ``condition``, with the columns of ``documents``.
+
+    Other columns than id and text have names of their own meanwhile, so they can't clash
+    with those that the operator adds. The number of characters is measured again.
+    """
+    names = {name: name if name in ("doc_id", "text") else f"own column {at}" for at, name in enumerate(documents.columns)}
+    after = operator(documents.toDF(*names.values())).where(condition)
+    size = F.length("text").cast(documents.schema["n_chars"].dataType) if "n_chars" in names else None
+    return after.select([size.alias(name) if name == "n_chars" else F.col(own).alias(name) for name, own in names.items()])
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the toxicity model accepts."""
     labels = read_table(spark, tables_dir, "labels").where(~labelled.is_held_out(4, 2))
     model = toxicity.fit_toxicity(documents, labels)
-    scored = toxicity.score_toxicity(documents, model)
-    return scored.where(F.col("toxicity_score") < TOXIC_FROM).select(documents.columns)
+    return _applied(documents, lambda rows: toxicity.score_toxicity(rows, model), f"toxicity_score < {TOXIC_FROM}")
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,12 +55,12 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir:
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Remove passages of 13 words and more that an earlier document holds."""
-    return _edited(remove_repeated_words(documents), documents.columns)
+    return _applied(documents, remove_repeated_words)
 
 
 def mask_personal_data(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    return _edited(pii.mask_personal_data(documents), documents.columns)
+    return _applied(documents, pii.mask_personal_data)
 
 
 def pack(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

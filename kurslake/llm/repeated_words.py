@@ -30,6 +30,7 @@ from kurslake.llm.texts import BASES, SpanHasher, flat_bytes, mixed, text_blocks
 
 SKETCH_BITS = (16, 28)  # smallest and largest sketch, as powers of two
 SLICES = 64
+RUNS_AT_ONCE = 500_000  # runs sketched together
 FETCHES = 4  # jobs that bring the merged sketch to where it is broadcast
 
 
@@ -58,6 +59,14 @@ class Sketch:
         self.repeated = np.zeros((2, 1 << bits >> 3), np.uint8)
         self.varied = np.zeros(1 << bits >> 3, np.uint8)
 
+    def __getstate__(self):
+        # As bytes, workers read the flags without a second copy.
+        return self.bits, *[flags.tobytes() for flags in (*self.repeated, self.varied)]
+
+    def __setstate__(self, state):
+        self.bits, *flags = state
+        *self.repeated, self.varied = [np.frombuffer(part, np.uint8) for part in flags]
+
     @staticmethod
     def _test(flags: np.ndarray, cell: np.ndarray) -> np.ndarray:
         return (flags[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 > 0
@@ -81,11 +90,19 @@ def merged_sketch(documents: DataFrame, length: int, bits: int) -> Sketch:
     per_slice = width // SLICES
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [word_runs(block.column("text"), length)[0] for block in text_blocks(batches)]
-        if not found:
-            return
-        keys, contexts = (np.concatenate([getattr(runs, name) for runs in found]).astype(np.int64) for name in ("key", "context"))
-        contexts = (contexts.view(np.uint64) >> np.uint64(32)).astype(np.uint64)
+        keys, contexts, waiting = [], [], 0
+        for block in text_blocks(batches):
+            runs = word_runs(block.column("text"), length)[0]
+            keys.append(runs.key.astype(np.int64))
+            contexts.append((runs.context.astype(np.int64).view(np.uint64) >> np.uint64(32)).astype(np.uint32))
+            waiting += len(runs.key)
+            if waiting > RUNS_AT_ONCE:
+                yield from slices_of(np.concatenate(keys), np.concatenate(contexts))
+                keys, contexts, waiting = [], [], 0
+        if waiting:
+            yield from slices_of(np.concatenate(keys), np.concatenate(contexts))
+
+    def slices_of(keys: np.ndarray, contexts: np.ndarray) -> Iterator[pa.RecordBatch]:
         for line, cell in enumerate(cells(keys, bits)):
             # A cell and its context in one number; two entries tell as much as more would.
             entries = np.sort(cell.astype(np.uint64) << np.uint64(32) | (contexts if line == 0 else np.uint64(0)))

@@ -9,7 +9,6 @@ never on a position or a batch.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -64,16 +63,18 @@ def word_bounds(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(offsets, starts, side="right") - 1
 
 
-@lru_cache(maxsize=16)
-def _power_table(base: int, size: int) -> np.ndarray:
-    table = np.full(size, base, dtype=np.uint64)
-    table[0] = 1
-    return np.multiply.accumulate(table)
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, size: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for every i below ``size``."""
-    return _power_table(base, 1 << max(16, int(size).bit_length()))[:size]
+    """``base ** i`` modulo 2**64 for every i below ``size``. One table is kept for each base."""
+    table = _POWERS.get(base)
+    if table is None or len(table) < size:
+        table = np.full(1 << max(16, int(size).bit_length()), base, dtype=np.uint64)
+        table[0] = 1
+        np.multiply.accumulate(table, out=table)
+        _POWERS[base] = table
+    return table[:size]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
