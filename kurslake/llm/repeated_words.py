@@ -59,14 +59,6 @@ class Sketch:
         self.repeated = np.zeros((2, 1 << bits >> 3), np.uint8)
         self.varied = np.zeros(1 << bits >> 3, np.uint8)
 
-    def __getstate__(self):
-        # As bytes, workers read the flags without a second copy.
-        return self.bits, *[flags.tobytes() for flags in (*self.repeated, self.varied)]
-
-    def __setstate__(self, state):
-        self.bits, *flags = state
-        *self.repeated, self.varied = [np.frombuffer(part, np.uint8) for part in flags]
-
     @staticmethod
     def _test(flags: np.ndarray, cell: np.ndarray) -> np.ndarray:
         return (flags[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 > 0
@@ -81,7 +73,7 @@ class Sketch:
 def fitting_bits(documents: DataFrame) -> int:
     """Size of a sketch with about eight cells per run, within the bounds."""
     characters = documents.agg(F.sum(F.length("text"))).first()[0] or 0
-    return int(np.clip(np.ceil(np.log2(characters / 4 + 1)), *SKETCH_BITS))
+    return int(np.clip(np.round(np.log2(characters / 4 + 1)), *SKETCH_BITS))
 
 
 def merged_sketch(documents: DataFrame, length: int, bits: int) -> Sketch:

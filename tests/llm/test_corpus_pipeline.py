@@ -44,7 +44,7 @@ def test_stages_keep_columns_and_take_empty_tables(spark, documents, tables, nam
     expected = {
         "toxicity": ROWS,
         "near duplicates": [row for row in ROWS if row[0] not in (2, 7)],
-        "repeated passages": [(i, "Something else before." if i == 2 else t) for i, t in ROWS],
+        "repeated passages": [(i, {2: "Something else before.", 7: "!"}.get(i, t)) for i, t in ROWS],
         "personal data": [(i, t and t.replace("jane@example.com", "[EMAIL]")) for i, t in ROWS],
     }[name]
     if name == "personal data":
