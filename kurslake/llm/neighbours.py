@@ -5,10 +5,14 @@ Hadamard transform, three times) and files it under the signed axis nearest to i
 looks into the buckets of its nearest axes in every table, and all it finds there is ranked
 by exact cosine in double precision.
 
-Buckets are searched in blocks: a large bucket is cut into parts of bounded size, each
-with a part of its queries, so a crowd of alike vectors is spread over many tasks and
-nothing is left out. Vectors that are null, zero or hold null or non-finite parts take no
-part.
+Buckets are searched in blocks: the vectors and the queries of a large bucket are both cut
+into parts of bounded size, and every two parts meet, so a crowd of alike vectors is spread
+over many tasks and nothing is left out. Queries that find too few neighbours in their
+buckets are compared with all vectors, in blocks too.
+
+Vectors that are null, zero or hold null or non-finite parts take no part, nor do those of
+another length than most of the table. Equal vectors are neighbours like any others. Extra
+columns are ignored. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -20,11 +24,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kurslake.llm.vectors import from_bytes, matrix, norms, to_bytes
+from kurslake.llm.vectors import from_bytes, matrix, norms, to_bytes, usual_length
+from kurslake.session import save_once
 
 TABLES = 12
 PROBES = 20
 BLOCK = 8192
+FOUND_SCHEMA = "query_id long, vec_id long, score double"
 FILED_SCHEMA = "slot int, part int, asks boolean, vec_id long, vector binary"
 
 
@@ -73,6 +79,28 @@ def nearest_of(block: pa.Table, count: int) -> pa.Table:
     return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
 
+def compared_with_all(rows: DataFrame, queries: DataFrame, length: int, count: int) -> DataFrame:
+    """The nearest of all ``rows`` for every row whose ``vec_id`` is in ``queries``, from blocks of both."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, at = matrix(batch.column("embedding"), length)
+            yield pa.RecordBatch.from_arrays([batch.column("vec_id").cast(pa.int64()).take(pa.array(at)), to_bytes(values)], ["vec_id", "vector"])
+
+    held = rows.select("vec_id", "embedding").mapInArrow(packed, "vec_id long, vector binary")
+    asking = save_once(held.join(queries, "vec_id", "left_semi"))
+    sides = []
+    sizes = [max(1, -(-side.count() // BLOCK)) for side in (rows, asking)]
+    for asks, side in enumerate((held, asking)):
+        own = F.pmod(F.xxhash64("vec_id"), F.lit(sizes[asks])).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.lit(sizes[1 - asks] - 1)))
+        sides.append(side.select("vec_id", "vector", F.lit(bool(asks)).alias("asks"), own.alias("own"), every.alias("other")))
+    blocks = sides[0].withColumnsRenamed({"own": "part", "other": "query_part"}).unionByName(
+        sides[1].withColumnsRenamed({"own": "query_part", "other": "part"})
+    )
+    return blocks.groupBy("part", "query_part").applyInArrow(lambda block: nearest_of(block, count), FOUND_SCHEMA)
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
     """For every row that ``is_query`` marks: its nearest other rows, with rank and cosine.
 
@@ -80,10 +108,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5, tab
     are never neighbours of each other.
     """
 
+    length = usual_length(vectors)
+
     def filed(sizes: np.ndarray | None):
         def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                values, rows = matrix(batch.column("embedding"))
+                values, rows = matrix(batch.column("embedding"), length)
                 if not len(rows):
                     continue
                 ids = batch.column("vec_id").cast(pa.int64()).to_numpy()[rows]
@@ -100,25 +130,30 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5, tab
         return file
 
     def parted(slot, at, asks, ids, packed, sizes) -> Iterator[pa.RecordBatch]:
-        """Rows with the parts of their bucket: one for a filed vector, every one of its queries' for a query."""
+        """Rows with the parts of their bucket: those that hold them, each with every part of the other side."""
         if sizes is None:
             part = np.zeros(len(slot), np.int64)
         else:
-            parts = sizes[np.searchsorted(sizes[:, 0], slot), 1]
-            if asks:
-                part = np.concatenate([np.arange(n) for n in parts]) if len(parts) else parts
-                slot, at = np.repeat(slot, parts), np.repeat(at, parts)
-            else:
-                part = ids[at] % parts
+            _, held, asked = sizes[np.searchsorted(sizes[:, 0], slot)].T
+            others = held if asks else asked
+            own = np.repeat(ids[at] % (asked if asks else held), others)
+            other = np.arange(others.sum()) - np.repeat(np.cumsum(others) - others, others)
+            part = other * np.repeat(asked, others) + own if asks else own * np.repeat(asked, others) + other
+            slot, at = np.repeat(slot, others), np.repeat(at, others)
         vector = packed.take(pa.array(at)) if sizes is not None else pa.nulls(len(at), pa.binary())
         columns = [pa.array(slot, pa.int32()), pa.array(part, pa.int32()), pa.array(np.full(len(at), asks)), pa.array(ids[at]), vector]
         yield pa.RecordBatch.from_arrays(columns, ["slot", "part", "asks", "vec_id", "vector"])
 
     rows = vectors.where("vec_id is not null").select("vec_id", "embedding", F.coalesce(is_query, F.lit(False)).alias("asks"))
-    counts = rows.mapInArrow(filed(None), FILED_SCHEMA).groupBy("slot").agg(F.sum((~F.col("asks")).cast("long")).alias("held")).orderBy("slot")
-    counts = np.array([tuple(row) for row in counts.collect()], dtype=np.int64).reshape(-1, 2)  # one row per bucket
-    counts[:, 1] = -(-counts[:, 1] // BLOCK)
+    counted = [F.count_if(F.col("asks") == asks) for asks in (False, True)]
+    counts = rows.mapInArrow(filed(None), FILED_SCHEMA).groupBy("slot").agg(*counted).orderBy("slot")
+    counts = np.array([tuple(row) for row in counts.collect()], dtype=np.int64).reshape(-1, 3)  # one row per bucket
+    counts[:, 1:] = np.maximum(1, -(-counts[:, 1:] // BLOCK))
     blocks = rows.mapInArrow(filed(counts), FILED_SCHEMA).groupBy("slot", "part")
-    found = blocks.applyInArrow(lambda block: nearest_of(block, count), "query_id long, vec_id long, score double").distinct()
+    found = save_once(blocks.applyInArrow(lambda block: nearest_of(block, count), FOUND_SCHEMA).distinct())
+    served = found.groupBy("query_id").count().where(F.col("count") >= count)
+    short = save_once(rows.where("asks").select("vec_id").join(served, F.col("vec_id") == F.col("query_id"), "left_anti").distinct())
+    if not short.isEmpty():
+        found = found.unionAll(compared_with_all(rows, short, length, count)).distinct()
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kurslake.llm.components import connected_components
-from kurslake.llm.vectors import from_bytes, matrix, norms, to_bytes
+from kurslake.llm.vectors import from_bytes, matrix, norms, to_bytes, usual_length
 from kurslake.session import save_once
 
 BLOCK = 2048
@@ -64,13 +64,18 @@ def linked_in_block(block: pa.Table, least: float) -> pa.Table:
     return pa.table({"vec_id": ids[kept], "links": links[kept], "low": low[kept]})
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, sample_rows: int = 20_000, cells: int = 64) -> DataFrame:
-    """Per vector: how many others of its label have at least the cosine ``least``, and its group's smallest id."""
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, sample_rows: int = 20_000, cells: int | None = None) -> DataFrame:
+    """Per vector: how many others of its label have at least the cosine ``least``, and its group's smallest id.
+
+    Without ``cells``, their number grows with the table, from 64 to 2048.
+    """
     spark = vectors.sparkSession
     rows = vectors.select("vec_id", "embedding", F.col("label").cast("string").alias("label"))
     usable = rows.where("vec_id is not null and label is not null and embedding is not null")
     picked = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("embedding").toArrow()
-    sample, _ = matrix(picked.column(0).combine_chunks())
+    length = usual_length(usable)
+    sample, _ = matrix(picked.column(0).combine_chunks(), length)
+    cells = cells or int(np.clip(usable.count() // 4096, 64, 2048))
     if not len(sample):
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     centroids = spherical_centroids(sample / norms(sample)[:, None], cells)
@@ -79,8 +84,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, sample_rows:
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, at = matrix(batch.column("embedding"))
-            if not len(at) or values.shape[1] != centroids.shape[1]:
+            values, at = matrix(batch.column("embedding"), length)
+            if not len(at):
                 continue
             unit = values / norms(values)[:, None]
             near = unit @ centroids.T

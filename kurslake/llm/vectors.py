@@ -5,18 +5,23 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``column`` that are usable vectors, in double precision, and their numbers.
+def usual_length(vectors: DataFrame) -> int:
+    """The length that most vectors of the whole table have; the smaller of equally common ones, 1 without vectors."""
+    sizes = vectors.select(F.size("embedding").alias("size")).where("size > 0").groupBy("size").count()
+    first = sizes.orderBy(F.desc("count"), "size").first()
+    return first["size"] if first else 1
 
-    Null, empty and zero vectors and those with null or non-finite parts are left out, and
-    so are vectors of another length than most.
+
+def matrix(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``column`` that are usable vectors of this length, in double precision, and their numbers.
+
+    Null and zero vectors and those with null or non-finite parts are left out.
     """
     sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
-    if not len(sizes) or not sizes.max():
-        return np.zeros((0, 1)), np.zeros(0, np.int64)
-    length = int(np.bincount(sizes[sizes > 0]).argmax())
     rows = np.flatnonzero(sizes == length)
     values = column.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     values = values.reshape(-1, length)

@@ -59,6 +59,26 @@ def test_ties_go_to_the_smaller_id_and_few_rows_give_few_neighbours(spark):
     assert nearest_neighbours(vectors.limit(0), vectors.vec_id == 0).count() == 0
 
 
+def test_opposed_vectors_find_each_other(spark):
+    """Three directions and their opposites: no query's buckets hold its far side."""
+    rows = [(i, [float(x) for x in np.roll([1.0, 0.1 * i, 0.0, 0.0], i % 3) * (-1) ** (i > 2)], 1, "") for i in range(6)]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    found = nearest_neighbours(vectors, vectors.vec_id >= 0).toPandas()
+    assert found.groupby("query_id").vec_id.apply(set).to_dict() == {i: set(range(6)) - {i} for i in range(6)}
+    assert sorted(found["rank"]) == sorted([1, 2, 3, 4, 5] * 6)
+
+
+def test_vectors_of_two_lengths(spark):
+    """The length that is usual in the whole table decides, however the rows are dealt out."""
+    rows = [(i, [1.0, i / 10, 0.5][: 2 if i % 3 == 0 else 3], 1, "") for i in range(12)]
+    for parts in (1, 12):
+        vectors = spark.createDataFrame(rows, SCHEMA).repartition(parts)
+        found = nearest_neighbours(vectors, vectors.vec_id == 4, count=9).toPandas()
+        assert set(found.vec_id) == {1, 2, 5, 7, 8, 10, 11}
+        groups = {r.vec_id: r.n_links for r in near_duplicate_vectors(vectors, 0.0).collect()}
+        assert groups == {i: 0 if i % 3 == 0 else 7 for i in range(12)}
+
+
 def test_duplicates_equal_brute_force(spark):
     rows = invented_vectors()
     vectors = spark.createDataFrame(rows, SCHEMA).repartition(4)
