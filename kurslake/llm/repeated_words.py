@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kurslake.llm.components import release_shuffles
 from kurslake.llm.runs import Runs, window_runs
 from kurslake.llm.spans import LENGTH_BITS, covered, with_spans
 from kurslake.llm.texts import BASES, SpanHasher, flat_bytes, mixed, text_blocks, word_bounds
@@ -148,7 +149,9 @@ def merged_sketch(documents: DataFrame, length: int, bits: int) -> Sketch:
 def repeated_spans(documents: DataFrame, length: int, bits: int | None = None) -> DataFrame:
     """Spans of words (``doc_id``, ``span``) whose windows also start in a document with a smaller id."""
     documents = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
-    shared = documents.sparkSession.sparkContext.broadcast(merged_sketch(documents, length, bits or fitting_bits(documents)))
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(merged_sketch(documents, length, bits or fitting_bits(documents)))
+    release_shuffles(spark)  # the tasks' sketches are merged and needn't stay on disk
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
