@@ -30,7 +30,8 @@ from kurslake.llm.texts import BASES, SpanHasher, flat_bytes, mixed, text_blocks
 
 SKETCH_BITS = (16, 28)  # smallest and largest sketch, as powers of two
 SLICES = 64
-RUNS_AT_ONCE = 500_000  # runs sketched together
+RUNS_AT_ONCE = 1_000_000  # runs sketched together
+BLOCK_BYTES = 1 << 19  # text whose words are hashed together
 FETCHES = 4  # jobs that bring the merged sketch to where it is broadcast
 
 
@@ -83,7 +84,7 @@ def merged_sketch(documents: DataFrame, length: int, bits: int) -> Sketch:
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, contexts, waiting = [], [], 0
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, max_bytes=BLOCK_BYTES):
             runs = word_runs(block.column("text"), length)[0]
             keys.append(runs.key.astype(np.int64))
             contexts.append((runs.context.astype(np.int64).view(np.uint64) >> np.uint64(32)).astype(np.uint32))
@@ -151,7 +152,7 @@ def repeated_spans(documents: DataFrame, length: int, bits: int | None = None) -
     shared = documents.sparkSession.sparkContext.broadcast(merged_sketch(documents, length, bits or fitting_bits(documents)))
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, max_bytes=BLOCK_BYTES):
             runs, hasher, row, begins = word_runs(block.column("text"), length)
             if not len(runs.first):
                 continue
@@ -183,7 +184,7 @@ def remove_repeated_words(documents: DataFrame, length: int = 13, bits: int | No
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema) + ", n_words long, n_removed long"
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, max_bytes=BLOCK_BYTES):
             texts = block.column("text")
             flat, offsets = flat_bytes(texts)
             starts, ends, row = word_bounds(flat, offsets)
