@@ -27,11 +27,14 @@ from pyspark.sql import functions as F
 from kurslake.llm.runs import Runs, window_runs
 from kurslake.llm.spans import LENGTH_BITS, covered, with_spans
 from kurslake.llm.texts import BASES, SpanHasher, flat_bytes, mixed, text_blocks, word_bounds
+from kurslake.session import save_once
 
 SKETCH_BITS = (16, 28)  # smallest and largest sketch, as powers of two
 SLICES = 64
 RUNS_AT_ONCE = 1_000_000  # runs sketched together
 BLOCK_BYTES = 1 << 19  # text whose words are hashed together
+HOT_TIMES = 1000  # occurrences from which a passage may be hot
+HOT_HASHES = 100_000  # most passages treated as hot
 FETCHES = 4  # jobs that bring the merged sketch to where it is broadcast
 
 
@@ -168,9 +171,23 @@ def repeated_spans(documents: DataFrame, length: int, bits: int | None = None) -
             span = (first - begins[of] << LENGTH_BITS) + last + length - first
             yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(ids), pa.array(span)], ["hash", "doc_id", "span"])
 
-    candidates = documents.mapInArrow(grouped, "hash long, doc_id long, span long")
-    earliest = candidates.groupBy("hash").agg(F.min("doc_id").alias("earliest"))
-    return candidates.join(earliest, "hash").where("doc_id > earliest").select("doc_id", "span")
+    return later_spans(documents.mapInArrow(grouped, "hash long, doc_id long, span long"))
+
+
+def later_spans(candidates: DataFrame) -> DataFrame:
+    """Spans (``doc_id``, ``span``) whose ``hash`` also occurs in a document with a smaller id.
+
+    A passage that very many documents share is looked up in a broadcast table of at most
+    ``HOT_HASHES`` rows. Its rows are then dealt over all tasks instead of meeting in one.
+    """
+    shared = candidates.groupBy("hash").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.count("*").alias("times"))
+    shared = save_once(shared.where("earliest < latest").drop("latest"))
+    least = max(HOT_TIMES, (shared.agg(F.sum("times")).first()[0] or 0) // HOT_HASHES)
+    hot = shared.where(F.col("times") > least).select("hash", F.col("earliest").alias("known"))
+    rows = candidates.join(F.broadcast(hot), "hash", "left").where("known is null or doc_id > known")
+    rows = rows.withColumn("hash", F.when(F.col("known").isNull(), F.col("hash")).otherwise(F.xxhash64("doc_id", "span")))
+    rows = rows.join(shared.where(F.col("times") <= least).drop("times"), "hash", "left")
+    return rows.where("doc_id > coalesce(known, earliest)").select("doc_id", "span")
 
 
 def remove_repeated_words(documents: DataFrame, length: int = 13, bits: int | None = None, keep_layout: bool = True) -> DataFrame:

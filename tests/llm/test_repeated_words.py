@@ -2,6 +2,7 @@ import re
 
 import numpy as np
 
+from kurslake.llm import repeated_words
 from kurslake.llm.repeated_words import remove_repeated_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -54,3 +55,11 @@ def test_texts_that_lose_nothing_keep_their_layout(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, own_spans string")
     assert sorted((r.text or "") for r in remove_repeated_words(documents, 13, 12).collect()) == ["", "", "a  b\nc", "x y"]
     assert remove_repeated_words(documents.limit(0), 13, 12).count() == 0
+
+
+def test_passages_in_very_many_documents_are_looked_up(spark, monkeypatch):
+    monkeypatch.setattr(repeated_words, "HOT_TIMES", 5)
+    rows = [(h, d, d * 100 + h) for h in range(4) for d in range(h, 3 + h * 10)] + [(9, 7, 1), (9, 7, 2)]
+    found = repeated_words.later_spans(spark.createDataFrame(rows, "hash long, doc_id long, span long")).collect()
+    earliest = {h: min(d for g, d, _ in rows if g == h) for h, _, _ in rows}
+    assert sorted(map(tuple, found)) == sorted((d, s) for h, d, s in rows if d > earliest[h])
