@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kurslake.operators import charts, histories, returns
+from kurslake.operators import charts, histories, returns, risk
 from kurslake.sources.stored_files import dividend_rows, price_bars
 from kurslake.sources.tables import read_table
 
@@ -38,6 +38,17 @@ def exchange_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return returns.exchange_index(bars, read_table(spark, tables_dir, "exchanges"))
 
 
+def return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which companies of an exchange rise and fall together, to spread a selection over unlike ones."""
+    bars = price_bars(read_table(spark, tables_dir, "stock_files"))
+    return risk.return_correlations(bars, read_table(spark, tables_dir, "exchanges"))
+
+
+def forecast_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each price will fluctuate in the coming month, beside how past forecasts did."""
+    return risk.forecast_risk(price_bars(read_table(spark, tables_dir, "stock_files")))
+
+
 def backtest_ranking(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Whether holding the ``k`` companies ranked first would have beaten holding all, month by month."""
     return returns.backtest_ranking(price_bars(read_table(spark, tables_dir, "stock_files")), k)

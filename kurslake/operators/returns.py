@@ -52,19 +52,28 @@ def adjusted_closes(bars: DataFrame, dividends: DataFrame) -> DataFrame:
     )
 
 
+def daily_gains(bars: DataFrame) -> DataFrame:
+    """Per symbol and date but its first: ``gain``, the last close over that of the date before, minus 1."""
+    daily = dated(bars.where("close > 0")).groupBy("symbol", "date").agg(last_close(F.col("close"), F.col("timestamp")).alias("close"))
+    before = F.lag("close").over(Window.partitionBy("symbol").orderBy("date"))
+    return daily.withColumn("gain", F.col("close") / before - 1).where("gain is not null")
+
+
+def listed_gains(bars: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """The daily gains of symbols that end with the prefix of a registered exchange, which is added."""
+    market = F.regexp_extract("symbol", r"(?s)\.([^.]*)$", 1)
+    prefixes = small_side(exchanges.select(F.col("prefix").alias("exchange")))
+    listed = bars.where("contains(symbol, '.')").withColumn("exchange", market).join(prefixes, "exchange", "left_semi")
+    return daily_gains(listed).withColumn("exchange", market)
+
+
 def exchange_index(bars: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Per exchange and day: mean return of its companies since each one's previous day, and the index made of these means.
 
     The index starts at 100 before the first return. A company without a bar on a day plays
     no part in it; its next return spans the gap.
     """
-    market = F.regexp_extract("symbol", r"(?s)\.([^.]*)$", 1)
-    listed = dated(bars.where("close > 0 and contains(symbol, '.')")).withColumn("exchange", market)
-    daily = listed.groupBy("exchange", "symbol", "date").agg(last_close(F.col("close"), F.col("timestamp")).alias("close"))
-    daily = daily.join(small_side(exchanges.select(F.col("prefix").alias("exchange"))), "exchange", "left_semi")
-    before = F.lag("close").over(Window.partitionBy("exchange", "symbol").orderBy("date"))
-    returns = daily.withColumn("gain", F.col("close") / before - 1).where("gain is not null")
-    means = returns.groupBy("exchange", "date").agg(F.count("*").alias("n_companies"), F.avg("gain").alias("mean_return"))
+    means = listed_gains(bars, exchanges).groupBy("exchange", "date").agg(F.count("*").alias("n_companies"), F.avg("gain").alias("mean_return"))
     so_far = Window.partitionBy("exchange").orderBy("date")
     return means.withColumn("level", 100 * F.product(1 + F.col("mean_return")).over(so_far))
 
