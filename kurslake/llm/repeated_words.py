@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from kurslake.llm.runs import Runs, window_runs
 from kurslake.llm.spans import LENGTH_BITS, covered, with_spans
 from kurslake.llm.texts import BASES, SpanHasher, flat_bytes, mixed, text_blocks, word_bounds
-from kurslake.session import save_once
+from kurslake.session import fresh_folder
 
 SKETCH_BITS = (16, 28)  # smallest and largest sketch, as powers of two
 SLICES = 64
@@ -180,14 +180,20 @@ def later_spans(candidates: DataFrame) -> DataFrame:
     A passage that very many documents share is looked up in a broadcast table of at most
     ``HOT_HASHES`` rows. Its rows are then dealt over all tasks instead of meeting in one.
     """
-    shared = candidates.groupBy("hash").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.count("*").alias("times"))
-    shared = save_once(shared.where("earliest < latest").drop("latest"))
+    folder = fresh_folder(candidates.sparkSession, "shared-passages")
+    candidates.groupBy("hash").agg(F.min("doc_id").alias("earliest"), F.count("*").alias("times")).where("times > 1").write.parquet(folder)
+    shared = candidates.sparkSession.read.parquet(folder)
     least = max(HOT_TIMES, (shared.agg(F.sum("times")).first()[0] or 0) // HOT_HASHES)
     hot = shared.where(F.col("times") > least).select("hash", F.col("earliest").alias("known"))
     rows = candidates.join(F.broadcast(hot), "hash", "left").where("known is null or doc_id > known")
-    rows = rows.withColumn("hash", F.when(F.col("known").isNull(), F.col("hash")).otherwise(F.xxhash64("doc_id", "span")))
+    # Spans found that way go on as negative numbers, which keeps the shuffled rows short.
+    unknown = F.col("known").isNull()
+    rows = rows.select(
+        F.when(unknown, F.col("hash")).otherwise(F.xxhash64("doc_id", "span")).alias("hash"), "doc_id",
+        F.when(unknown, F.col("span")).otherwise(-F.col("span")).alias("span"),
+    )
     rows = rows.join(shared.where(F.col("times") <= least).drop("times"), "hash", "left")
-    return rows.where("doc_id > coalesce(known, earliest)").select("doc_id", "span")
+    return rows.where("span < 0 or doc_id > earliest").select("doc_id", F.abs("span").alias("span"))
 
 
 def remove_repeated_words(documents: DataFrame, length: int = 13, bits: int | None = None, keep_layout: bool = True) -> DataFrame:
