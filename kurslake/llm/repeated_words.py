@@ -178,7 +178,7 @@ def later_spans(candidates: DataFrame) -> DataFrame:
     """Spans (``doc_id``, ``span``) whose ``hash`` also occurs in a document with a smaller id.
 
     A passage that very many documents share is looked up in a broadcast table of at most
-    ``HOT_HASHES`` rows. Its rows are then dealt over all tasks instead of meeting in one.
+    ``HOT_HASHES`` rows. Its rows are then dealt over the tasks by document instead of meeting in one.
     """
     folder = fresh_folder(candidates.sparkSession, "shared-passages")
     candidates.groupBy("hash").agg(F.min("doc_id").alias("earliest"), F.count("*").alias("times")).where("times > 1").write.parquet(folder)
@@ -189,7 +189,7 @@ def later_spans(candidates: DataFrame) -> DataFrame:
     # Spans found that way go on as negative numbers, which keeps the shuffled rows short.
     unknown = F.col("known").isNull()
     rows = rows.select(
-        F.when(unknown, F.col("hash")).otherwise(F.xxhash64("doc_id", "span")).alias("hash"), "doc_id",
+        F.when(unknown, F.col("hash")).otherwise(F.col("doc_id")).alias("hash"), "doc_id",
         F.when(unknown, F.col("span")).otherwise(-F.col("span")).alias("span"),
     )
     rows = rows.join(shared.where(F.col("times") <= least).drop("times"), "hash", "left")
