@@ -1,6 +1,7 @@
 import numpy as np
 import pyarrow as pa
 
+from kurslake.llm import near_duplicates
 from kurslake.llm.components import connected_components
 from kurslake.llm.near_duplicates import near_duplicate_groups, similar_in_block
 
@@ -49,6 +50,20 @@ def test_groups_equal_brute_force(spark):
         assert {r.doc_id: r.component_id for r in found} == expected
 
 
+def test_a_common_passage_brings_no_documents_together(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LONG_LIST", 4)
+    passage = " ".join(f"p{i}" for i in range(70))
+    rows = [(i, f"{passage} " + " ".join(f"w{i}x{k}" for k in range(30)), "x") for i in range(40)]
+    rows += [(100 + i, rows[i][1] + " more", "x") for i in range(5)]
+
+    def met(*_):
+        raise AssertionError("documents that share a passage only are compared with each other")
+
+    monkeypatch.setattr(near_duplicates, "links_in_blocks", met)
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string, x string"), words=2, percent=80).collect()
+    assert {r.doc_id: r.component_id for r in found} == brute_force(rows, 2)[1]
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
