@@ -6,6 +6,7 @@ import random
 import statistics
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from kurslake.operators import risk
@@ -51,6 +52,29 @@ def test_correlations_equal_brute_force(spark, monkeypatch):
     assert risk.return_correlations(bars.limit(0), exchanges).count() == 0
 
 
+def test_histories_travel_once_unless_an_exchange_is_very_large(spark, monkeypatch):
+    series = spark.range(1000).selectExpr("'VI' AS exchange", "string(id) AS symbol")
+    assert risk.block_pairs(series).count() == 1000
+    monkeypatch.setattr(risk, "BLOCK_SYMBOLS", 250)
+    assert risk.block_pairs(series).count() == 4000
+
+
+def test_sums_over_a_tile_are_as_precise_as_single_pairs():
+    rng = np.random.default_rng(8)
+    gains = rng.normal(0, 0.01, (12, 50))
+    gains[1], gains[2], gains[3, 7], gains[4, :40] = 0.25, 0.25 + gains[2] * 1e-9, 1e6, 0.1
+    known = rng.random(gains.shape) < 0.7
+    gains[~known] = 0
+    rows = np.arange(len(gains))
+    middle = np.array([np.median(row[there]) for row, there in zip(gains, known)])
+    n_days, found = risk.tile_correlations(gains, known, middle, rows, rows[1:])
+    for row in rows:
+        expected = risk.correlations(gains[row], gains[1:], known[1:] & known[row])
+        assert found[row] == pytest.approx(expected, abs=1e-9, nan_ok=True)
+        assert (n_days[row] == (known[1:] & known[row]).sum(axis=1)).all()
+    assert np.isnan(found[1]).all() and not np.isnan(found[0, 1:]).any()
+
+
 def test_forecasts_use_earlier_bars_only_and_beat_the_mean(spark):
     rows = _histories(5, [f"S{n}" for n in range(8)], 700)
     schema = "symbol string, timestamp long, close double"
