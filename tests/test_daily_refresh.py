@@ -90,6 +90,21 @@ def test_a_stopped_refresh_goes_on_where_it_ended(spark, scratch_dir, stored, re
     assert _bars(spark, root) == [("A", 4, 1.0), ("A", 5, 1.0), ("C", 9, 9.0), ("NEW", 1, 1.0)]
 
 
+def test_all_tasks_share_the_bars_of_a_day(spark, scratch_dir, stored):
+    day, body = dt.datetime(2024, 1, 2, 9), _body([(t, 1.0) for t in range(500)])
+    rows = [{"response_id": n, "symbol": f"S{n}", "requested_at": day, "status": 200, "body": body} for n in range(60)]
+    replies = spark.createDataFrame([tuple(row.get(name) for name in CHART_RESPONSES.names) for row in rows], CHART_RESPONSES)
+    root, smallest = os.path.join(scratch_dir, "store"), "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(smallest, "1k")  # the day is small, so that tasks have to be small as well
+    try:
+        assert ingest.refresh_daily(stored, replies, root).count() == 60
+    finally:
+        spark.conf.unset(smallest)
+    folder = os.path.join(root, "bars", f"run={versions.finished_runs(spark, root)[-1].run}")
+    assert len([name for name in os.listdir(folder) if name.endswith(".parquet")]) > 1
+    assert versions.read_bars(spark, root).count() == 60 * 500 + stored.count()
+
+
 def test_an_empty_store(spark, scratch_dir):
     assert versions.read_bars(spark, os.path.join(scratch_dir, "none")).count() == 0
     assert versions.change_log(spark, os.path.join(scratch_dir, "none")).count() == 0
