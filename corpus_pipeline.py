@@ -21,7 +21,7 @@ from kurslake.functions.joins import small_side
 from kurslake.llm import labelled, packing, pii, toxicity
 from kurslake.llm.near_duplicates import near_duplicate_groups
 from kurslake.llm.repeated_words import remove_repeated_words
-from kurslake.session import require_checkpoint_dir, save_once
+from kurslake.session import require_checkpoint_dir, save_once, send_few_rows_at_once
 from kurslake.sources.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -33,6 +33,7 @@ def _applied(documents: DataFrame, operator: Callable[[DataFrame], DataFrame], c
     Other columns than id and text have names of their own meanwhile, so they can't clash
     with those that the operator adds. The number of characters is measured again.
     """
+    send_few_rows_at_once(documents.sparkSession)
     names = {name: name if name in ("doc_id", "text") else f"own column {at}" for at, name in enumerate(documents.columns)}
     after = operator(documents.toDF(*names.values())).where(condition)
     size = F.length("text").cast(documents.schema["n_chars"].dataType) if "n_chars" in names else None
@@ -48,6 +49,7 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group that shares at least 80 % of its five-word shingles."""
+    send_few_rows_at_once(spark)
     groups = near_duplicate_groups(documents, words=5, percent=80)
     dropped = save_once(groups.where("doc_id <> component_id").select("doc_id").distinct())
     return documents.join(small_side(dropped), "doc_id", "left_anti").select(documents.columns)
@@ -65,6 +67,7 @@ def mask_personal_data(spark: SparkSession, documents: DataFrame, tables_dir: st
 
 def pack(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Pack what is left into sequences of 1024 token ids."""
+    send_few_rows_at_once(spark)
     return packing.pack_documents(documents, packing.default_ranks_path())
 
 

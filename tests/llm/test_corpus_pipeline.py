@@ -59,3 +59,17 @@ def test_packing_takes_odd_rows(spark, documents, tables):
     assert sorted(r.doc_id for r in packed) == [1, 2, 2, 3, 4, 5, 6, 7]
     assert [r.length for r in packed if r.doc_id in (3, 4)] == [1, 1]
     assert stage("packing")(spark, documents.limit(0), tables).count() == 0
+
+
+def test_texts_reach_workers_in_small_batches(spark, documents, tables):
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size, None)
+    spark.conf.unset(size)
+    stage("personal data")(spark, documents, tables)
+    assert int(spark.conf.get(size)) <= 1000
+    spark.conf.set(size, "77")  # a session's own choice stays
+    stage("personal data")(spark, documents, tables)
+    assert spark.conf.get(size) == "77"
+    spark.conf.unset(size)
+    if before is not None:
+        spark.conf.set(size, before)
